@@ -245,7 +245,20 @@ def label_sales(
     (with their ``valid`` flag). With ``strict`` the discount cap and the
     payment method list are checked after the eleven base rules.
     """
-    probed = probe_parents(dedup_sales(clean_sales(feed)), customers, products, stores)
+    survivors = dedup_sales(clean_sales(feed))
+    return label_survivors(survivors, customers, products, stores, strict, payment_methods)
+
+
+def label_survivors(
+    survivors: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    strict: bool = False,
+    payment_methods: Sequence[str] = PAYMENT_METHODS,
+) -> DataFrame:
+    """Label already cleaned and deduplicated sales with their first failing rule."""
+    probed = probe_parents(survivors, customers, products, stores)
     rules = sale_rules() + (strict_sale_rules(payment_methods) if strict else [])
     return probed.select(*SALE_COLUMNS, first_failure(rules).alias("validation_error"), *AUDIT_COLUMNS)
 

@@ -47,3 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Root of the layered tables: ``lojastar.warehouse.dir`` if set, else below
+    Spark's ``spark.sql.warehouse.dir``."""
+    root = spark.conf.get("lojastar.warehouse.dir", None)
+    if root:
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lojastar"
