@@ -61,33 +61,38 @@ def dim_date(valid_sales: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Valid sales with amounts priced at the product's current cost.
+AMOUNT_COLUMNS = ("date_id", "gross_amount", "net_amount", "total_cost", "profit")
+
 
-    ``products`` is the labelled silver products frame; only its valid rows
-    are used, and every valid sale has a valid product.
+def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the fact amounts to sales, priced at the product's current cost.
+
+    ``products`` is a labelled silver products frame; only its valid rows
+    are used. Every other column of ``sales`` is kept. No rounding happens:
+    all amounts are exact in cents.
     """
-    costs = products.filter("valid").select("product_id", F.col("cost").alias("_cost"))
-    joined = valid_sales.join(costs, "product_id", "left")
+    costs = products.filter("valid").select(F.col("product_id").alias("_priced_product"), F.col("cost").alias("_cost"))
+    joined = sales.join(costs, F.col("product_id") == F.col("_priced_product"), "left")
     gross = (F.col("quantity") * F.col("unit_price")).cast(AMOUNT)
     net = (gross - F.col("discount")).cast(AMOUNT)
     cost = (F.col("quantity") * F.col("_cost")).cast(AMOUNT)
-    return joined.select(
-        "sale_id",
-        "customer_id",
-        "product_id",
-        "store_id",
-        date_key(F.to_date("sale_timestamp")).alias("date_id"),
-        "quantity",
-        "unit_price",
-        "discount",
-        gross.alias("gross_amount"),
-        net.alias("net_amount"),
-        cost.alias("total_cost"),
-        (net - cost).cast(AMOUNT).alias("profit"),
-        "payment_method",
-        "sale_timestamp",
-    )
+    return joined.withColumns(
+        {
+            "date_id": date_key(F.to_date("sale_timestamp")),
+            "gross_amount": gross,
+            "net_amount": net,
+            "total_cost": cost,
+            "profit": (net - cost).cast(AMOUNT),
+        }
+    ).drop("_priced_product", "_cost")
+
+
+def fact_sales(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Valid sales with amounts priced at the product's current cost.
+
+    Every valid sale has a valid product, so each gets a cost.
+    """
+    return price_sales(valid_sales, products).select(*FACT_COLUMNS)
 
 
 def sales_daily(fact: DataFrame) -> DataFrame:
