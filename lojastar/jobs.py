@@ -22,7 +22,11 @@ from lojastar.operators import gold as G
 from lojastar.operators import history as H
 from lojastar.operators import quality as Q
 from lojastar.operators import silver as S
+from lojastar.plans import refresh as R
+from lojastar.session import warehouse_root
+from lojastar.sources import relational as REL
 from lojastar.sources.feeds import EXPECTED_SCHEMAS, FEED_NAMES, Feeds, read_feed
+from lojastar.sources.lake import Lakehouse
 
 
 def _silver(spark: SparkSession, feeds_dir: str) -> S.Silver:
@@ -40,6 +44,20 @@ def _view(spark: SparkSession, feeds_dir: str, dimensions: Sequence[str] = A.ALL
 # --- bronze ------------------------------------------------------------------
 
 
+def _lake(spark: SparkSession, feeds_dir: str) -> Lakehouse:
+    """The layered tables of one feed directory, below the session's warehouse root."""
+    name = feeds_dir.rstrip("/").split("/")[-1] or "feeds"
+    return Lakehouse(spark, f"{warehouse_root(spark)}/{name}")
+
+
+def bronze_batch_load(spark: SparkSession, feeds_dir: str, feed: str = "sale_feed") -> DataFrame:
+    """Replace every feed's bronze table with the feed as delivered; return one of them."""
+    lake = _lake(spark, feeds_dir)
+    state = f"{lake.root}/_state"
+    tables = {f: R.bronze_batch_load(spark, feeds_dir, lake, state, f) for f in FEED_NAMES}
+    return tables[feed]
+
+
 def bronze_feed_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rows per feed and delivery file, to check each ingest."""
     return Q.bronze_feed_counts({n: read_feed(spark, feeds_dir, n) for n in FEED_NAMES})
@@ -377,6 +395,19 @@ def table_preview(
     return sales.orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(n)
 
 
+# --- relational load ---------------------------------------------------------
+
+
+def relational_load_constrained(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Check the feeds against the relational constraints; load them only when none is violated."""
+    lake = _lake(spark, feeds_dir)
+
+    def write(table: str, rows: DataFrame) -> None:
+        lake.append(rows, "relational", table)
+
+    return REL.constrained_load(Feeds.load(spark, feeds_dir), write)
+
+
 # --- history -----------------------------------------------------------------
 
 

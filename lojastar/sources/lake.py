@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-LAYERS = ("bronze", "silver", "gold", "monitoring")
+LAYERS = ("bronze", "silver", "gold", "monitoring", "relational")
 
 
 class SchemaMismatch(ValueError):
