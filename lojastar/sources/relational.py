@@ -44,13 +44,19 @@ def _max_length(table: str, column: str, limit: int) -> Check:
 
 def _numeric(table: str, column: str) -> Check:
     # NaN, or a value that does not fit NUMERIC(10,2) once rounded to cents
-    c = F.col(column)
-    return Check(table, column, "numeric", lambda: c.isNotNull() & (F.isnan(c) | c.try_cast(MONEY).isNull()))
+    def fails() -> Column:
+        c = F.col(column)
+        return c.isNotNull() & (F.isnan(c) | c.try_cast(MONEY).isNull())
+
+    return Check(table, column, "numeric", fails)
 
 
 def _type(table: str, column: str, parse: Callable[[Column], Column]) -> Check:
-    c = F.col(column)
-    return Check(table, column, "type", lambda: c.isNotNull() & parse(c).isNull())
+    def fails() -> Column:
+        c = F.col(column)
+        return c.isNotNull() & parse(c).isNull()
+
+    return Check(table, column, "type", fails)
 
 
 # Constraints of the relational schema, per table: (table, feed attribute, checks).
