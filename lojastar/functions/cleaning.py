@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lojastar.functions.numeric import MONEY
 
 # A local sale time: date, a space or 'T', time, and at most six fraction digits.
-SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A registration date, with or without a time of day.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def strip_spaces(c: Column) -> Column:
@@ -41,21 +41,20 @@ def local_timestamp(c: Column) -> Column:
 
     Accepts ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss`` with an optional
     fraction of up to six digits. Other shapes and impossible dates give null.
-    The length check keeps a trailing newline out, which a regex ``$`` would let in.
+    The pattern ends in ``\\z`` because ``$`` would also match before a
+    trailing newline.
     """
-    shaped = c.rlike(SALE_TIME_PATTERN) & (F.length(c) <= 26)
-    return F.when(shaped, c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(SALE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def date_from_text(c: Column) -> Column:
     """The date of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text, else null."""
-    shaped = c.rlike(DATE_TEXT_PATTERN) & F.length(c).isin(10, 19)
-    return F.to_date(F.when(shaped, c.try_cast("timestamp_ntz")))
+    return F.to_date(F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz")))
 
 
 def two_letter_code(c: Column) -> Column:
     """True when the value is exactly two letters A-Z; null stays null."""
-    return c.rlike("^[A-Z]{2}$") & (F.length(c) == 2)
+    return c.rlike(r"^[A-Z]{2}\z")
 
 
 def not_blank(c: Column) -> Column:
