@@ -205,7 +205,7 @@ def constrained_load(feeds: Feeds, write: Callable[[str, DataFrame], None]) -> D
     append to a Parquet table or a JDBC write). Returns the violations, which
     are empty when the load happened.
     """
-    violations = constraint_violations(feeds).checkpoint()
+    violations = constraint_violations(feeds)
     if violations.isEmpty():
         rows = relational_rows(feeds)
         for table in LOAD_ORDER:
