@@ -260,9 +260,24 @@ def top_customers_per_state(spark: SparkSession, feeds_dir: str, k: int = 5) ->
     return A.top_customers_per_state(_view(spark, feeds_dir, ("customers",)), k)
 
 
+def monthly_repeat_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Buyers per month split into first-time and returning, with the repeat rate."""
+    return A.monthly_repeat_customers(_gold(spark, feeds_dir).fact)
+
+
+def discount_depth_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales and discount per category and whole-percent discount depth."""
+    return A.discount_depth_by_category(_view(spark, feeds_dir, ("products",)))
+
+
 # --- quality -----------------------------------------------------------------
 
 
+def monthly_rejection_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Surviving sales per sale month and the share that went to quarantine."""
+    return Q.monthly_rejection_trend(_silver(spark, feeds_dir).sales())
+
+
 def validation_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     s = _silver(spark, feeds_dir)
     return Q.validation_totals(s.feeds.sales, s.sales())

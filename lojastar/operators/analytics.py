@@ -413,3 +413,41 @@ def top_customers_per_state(view: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("state").orderBy(F.col("total_spent").desc(), F.col("customer_id").asc())
     ranked = per_customer.withColumn("rank_in_state", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank_in_state") <= k).select("state", "rank_in_state", "customer_id", "total_spent", "sales")
+
+
+def monthly_repeat_customers(fact: DataFrame) -> DataFrame:
+    """Per month: buyers, how many had bought in an earlier month, and the repeat rate.
+
+    Sales are first reduced to one row per (customer, month), so the window
+    that finds each customer's first month sees at most one row per month.
+    """
+    active = fact.select("customer_id", month_start(F.col("sale_timestamp")).alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = active.withColumn("_returning", F.col("month") > first)
+    g = tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if("_returning").alias("returning_buyers"),
+    )
+    return g.select(
+        "month",
+        "buyers",
+        (F.col("buyers") - F.col("returning_buyers")).alias("new_buyers"),
+        "returning_buyers",
+        pct_half_up(F.col("returning_buyers"), F.col("buyers")).alias("repeat_rate_pct"),
+    )
+
+
+def discount_depth_by_category(view: DataFrame) -> DataFrame:
+    """Sales, revenue and discount per category and discount depth.
+
+    The depth is the line discount as a whole percentage of its gross amount,
+    rounded half up, which shows the promotion levels in use and the lines
+    discounted beyond them.
+    """
+    depth = div_half_up(F.col("discount") * F.lit(100), F.col("gross_amount"), 0).cast("int")
+    g = view.groupBy("category", depth.alias("discount_pct")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        total(F.col("net_amount")).alias("revenue"),
+        total(F.col("discount")).alias("discount_total"),
+    )
+    return g.select("category", "discount_pct", "sales", "revenue", "discount_total")

@@ -360,3 +360,18 @@ def trace_sale(bronze_sales: DataFrame, labelled_sales: DataFrame, fact: DataFra
         F.col("net_amount"),
     )
     return bronze.unionByName(silver).unionByName(gold)
+
+
+def monthly_rejection_trend(labelled_sales: DataFrame) -> DataFrame:
+    """Surviving sales per local sale month and the share quarantined.
+
+    Sales without a readable time fall in the null month.
+    """
+    month = F.trunc(F.to_date("sale_timestamp"), "month")
+    g = labelled_sales.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("survivors"),
+        F.count_if(F.col("validation_error").isNotNull()).alias("quarantined"),
+    )
+    return g.select(
+        "month", "survivors", "quarantined", pct_half_up(F.col("quarantined"), F.col("survivors")).cast("double").alias("rejection_pct")
+    )

@@ -24,7 +24,9 @@ def half_up(num: str, den: str, scale: int = 2) -> str:
     n = f"(CAST(({num}) * 100 AS HUGEINT) * {10**scale})"
     d = f"CAST(({den}) * 100 AS HUGEINT)"
     q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
-    unit = "0.01" if scale == 2 else "0." + "0" * (scale - 1) + "1"
+    if scale == 0:
+        return f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST({q} AS DECIMAL(38,0)) END)"
+    unit = "0." + "0" * (scale - 1) + "1"
     return (
         f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST(CAST({q} AS DECIMAL({38 - scale},0)) * "
         f"CAST({unit} AS DECIMAL({scale + 1},{scale})) AS DECIMAL(38,{scale})) END)"
@@ -533,6 +535,34 @@ FROM seq WHERE nth > 1 AND price IS DISTINCT FROM old_price
 """
 )
 
+MONTHLY_REPEAT_CUSTOMERS = _q(
+    f"""
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_timestamp) AS DATE) AS month FROM fact),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT month, buyers, buyers - returning_buyers AS new_buyers, returning_buyers,
+       {pct('returning_buyers', 'buyers')} AS repeat_rate_pct
+FROM (SELECT a.month, count(*) AS buyers, count(*) FILTER (WHERE a.month > f.first_month) AS returning_buyers
+      FROM active a JOIN firsts f ON f.customer_id IS NOT DISTINCT FROM a.customer_id GROUP BY a.month)
+"""
+)
+
+DISCOUNT_DEPTH_BY_CATEGORY = _q(
+    f"""
+SELECT category, discount_pct, count(*) AS sales, {msum('net_amount')} AS revenue, {msum('discount')} AS discount_total
+FROM (SELECT *, CAST({half_up('discount * 100', 'gross_amount', 0)} AS INTEGER) AS discount_pct FROM sales_view)
+GROUP BY category, discount_pct
+"""
+)
+
+MONTHLY_REJECTION_TREND = _q(
+    f"""
+SELECT month, survivors, quarantined, CAST({pct('quarantined', 'survivors')} AS DOUBLE) AS rejection_pct
+FROM (SELECT CAST(date_trunc('month', sale_timestamp) AS DATE) AS month, count(*) AS survivors,
+             count(*) FILTER (WHERE validation_error IS NOT NULL) AS quarantined
+      FROM s_label GROUP BY ALL)
+"""
+)
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "bronze_feed_counts": BRONZE_FEED_COUNTS,
@@ -592,4 +622,7 @@ ORACLE_SQL: dict[str, str] = {
     "table_preview": TABLE_PREVIEW,
     "customer_scd2_history": CUSTOMER_SCD2_HISTORY,
     "product_price_changes": PRODUCT_PRICE_CHANGES,
+    "monthly_repeat_customers": MONTHLY_REPEAT_CUSTOMERS,
+    "discount_depth_by_category": DISCOUNT_DEPTH_BY_CATEGORY,
+    "monthly_rejection_trend": MONTHLY_REJECTION_TREND,
 }
