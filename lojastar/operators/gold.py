@@ -64,15 +64,19 @@ def dim_date(valid_sales: DataFrame) -> DataFrame:
 AMOUNT_COLUMNS = ("date_id", "gross_amount", "net_amount", "total_cost", "profit")
 
 
-def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+def price_sales(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Add the fact amounts to sales, priced at the product's current cost.
 
-    ``products`` is a labelled silver products frame; only its valid rows
-    are used. Every other column of ``sales`` is kept. No rounding happens:
-    all amounts are exact in cents.
+    The cost comes from ``products`` (a labelled silver products frame, valid
+    rows only) or, when it is not given, from the ``_product_cost`` column
+    that labelling carries. Every other column of ``sales`` is kept. No
+    rounding happens: all amounts are exact in cents.
     """
-    costs = products.filter("valid").select(F.col("product_id").alias("_priced_product"), F.col("cost").alias("_cost"))
-    joined = sales.join(costs, F.col("product_id") == F.col("_priced_product"), "left")
+    if products is None:
+        joined = sales.withColumn("_cost", F.col("_product_cost"))
+    else:
+        costs = products.filter("valid").select(F.col("product_id").alias("_priced_product"), F.col("cost").alias("_cost"))
+        joined = sales.join(costs, F.col("product_id") == F.col("_priced_product"), "left").drop("_priced_product")
     gross = (F.col("quantity") * F.col("unit_price")).cast(AMOUNT)
     net = (gross - F.col("discount")).cast(AMOUNT)
     cost = (F.col("quantity") * F.col("_cost")).cast(AMOUNT)
@@ -84,7 +88,7 @@ def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
             "total_cost": cost,
             "profit": (net - cost).cast(AMOUNT),
         }
-    ).drop("_priced_product", "_cost")
+    ).drop("_cost")
 
 
 def fact_sales(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ class Gold:
     def __init__(self, silver):
         self.silver = silver
         self.valid_sales = silver.valid_sales()
-        self.fact = fact_sales(self.valid_sales, silver.products)
+        self.fact = price_sales(self.valid_sales).select(*FACT_COLUMNS)
 
     def dim_customers(self) -> DataFrame:
         return dim_customers(self.silver.customers)

@@ -166,23 +166,26 @@ def probe_parents(sales: DataFrame, customers: DataFrame, products: DataFrame, s
     """Left-join each foreign key to the keys of its valid parents.
 
     Adds ``_known_customer``, ``_known_product`` and ``_known_store``; a null
-    marks a parent that is not known. Parent keys are unique after dedup, so
+    marks a parent that is not known. ``_product_cost`` carries the known
+    product's current cost. Parent keys are unique after dedup, so
     the row count is kept. Spark picks the join strategy from runtime sizes:
     small parents are broadcast by adaptive execution, large ones are
     sort-merge joined with skewed keys (the walk-in customer, the online
     store) split across tasks.
     """
 
-    def known(parent: DataFrame, key: str, alias: str) -> DataFrame:
-        return parent.filter("valid").select(F.col(key).alias(alias))
+    def known(parent: DataFrame, key: str, alias: str, *extra) -> DataFrame:
+        return parent.filter("valid").select(F.col(key).alias(alias), *extra)
 
+    # the product's current cost rides along, so pricing the fact needs no second join
+    cost = (F.col("cost") if "cost" in products.columns else F.lit(None)).cast("decimal(10,2)").alias("_product_cost")
     out = sales.join(
         known(customers, "customer_id", "_known_customer"),
         F.col("customer_id") == F.col("_known_customer"),
         "left",
     )
     out = out.join(
-        known(products, "product_id", "_known_product"),
+        known(products, "product_id", "_known_product", cost),
         F.col("product_id") == F.col("_known_product"),
         "left",
     )
@@ -257,10 +260,16 @@ def label_survivors(
     strict: bool = False,
     payment_methods: Sequence[str] = PAYMENT_METHODS,
 ) -> DataFrame:
-    """Label already cleaned and deduplicated sales with their first failing rule."""
+    """Label already cleaned and deduplicated sales with their first failing rule.
+
+    The result also carries ``_product_cost``, the cost of a known product,
+    for pricing the fact.
+    """
     probed = probe_parents(survivors, customers, products, stores)
     rules = sale_rules() + (strict_sale_rules(payment_methods) if strict else [])
-    return probed.select(*SALE_COLUMNS, first_failure(rules).alias("validation_error"), *AUDIT_COLUMNS)
+    return probed.select(
+        *SALE_COLUMNS, first_failure(rules).alias("validation_error"), *AUDIT_COLUMNS, "_product_cost"
+    )
 
 
 class Silver:
