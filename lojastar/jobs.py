@@ -375,7 +375,7 @@ def _one_sale(spark: SparkSession, feeds_dir: str, sale_id: int):
     is pushed into the Parquet scan and only that sale's rows are read.
     """
     s = _silver(spark, feeds_dir)
-    landed = s.feeds.sales.filter(F.col("sale_id") == F.lit(sale_id))
+    landed = Q.key_lookup(s.feeds.sales, "sale_id", sale_id)
     labelled = S.label_sales(landed, s.customers, s.products, s.stores)
     return s, landed, labelled
 
@@ -389,8 +389,7 @@ def trace_sale(spark: SparkSession, feeds_dir: str, sale_id: int = 1000) -> Data
 
 def sales_by_id_range(spark: SparkSession, feeds_dir: str, lo: int = 1000, hi: int = 2000) -> DataFrame:
     """Landed sale rows with ``lo <= sale_id <= hi``, ordered by id; pushed into the scan."""
-    sales = read_feed(spark, feeds_dir, "sale_feed")
-    return sales.filter(F.col("sale_id").between(lo, hi)).orderBy("sale_id")
+    return Q.key_range(read_feed(spark, feeds_dir, "sale_feed"), "sale_id", lo, hi)
 
 
 def sale_lookup(spark: SparkSession, feeds_dir: str, sale_id: int = 1000) -> DataFrame:

@@ -375,3 +375,16 @@ def monthly_rejection_trend(labelled_sales: DataFrame) -> DataFrame:
     return g.select(
         "month", "survivors", "quarantined", pct_half_up(F.col("quarantined"), F.col("survivors")).cast("double").alias("rejection_pct")
     )
+
+
+def key_range(df: DataFrame, key: str, lo, hi) -> DataFrame:
+    """Rows with ``lo <= key <= hi``, ordered by key; null keys never match.
+
+    On a Parquet table the bounds are pushed into the scan.
+    """
+    return df.filter(F.col(key).between(lo, hi)).orderBy(key)
+
+
+def key_lookup(df: DataFrame, key: str, value) -> DataFrame:
+    """Rows whose key equals one value."""
+    return df.filter(F.col(key) == F.lit(value))

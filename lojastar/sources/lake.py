@@ -45,11 +45,23 @@ class Lakehouse:
             reader = reader.option("mergeSchema", "true")
         return reader.parquet(self.path(layer, name))
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-        """Replace a table's rows and schema; fail before writing if columns are missing."""
+    def overwrite(
+        self, df: DataFrame, layer: str, name: str, required: Iterable[str] = (), keep_schema: bool = False
+    ) -> DataFrame:
+        """Replace a table's rows; fail before writing if columns are missing.
+
+        With ``keep_schema`` an existing table's columns and types must all be
+        present in ``df`` with the same types (extra columns are refused too);
+        without it the new rows replace the schema as well.
+        """
         missing = [c for c in required if c not in df.columns]
         if missing:
             raise SchemaMismatch(f"{layer}.{name} lacks columns {missing}")
+        if keep_schema and self.exists(layer, name):
+            current = {f.name: f.dataType for f in self.read(layer, name).schema.fields}
+            offered = {f.name: f.dataType for f in df.schema.fields}
+            if current != offered:
+                raise SchemaMismatch(f"{layer}.{name} has schema {current}, rows have {offered}")
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 

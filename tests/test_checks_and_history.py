@@ -257,3 +257,36 @@ def test_exact_sum_of_units_in_heavy_hitter_totals(spark):
     fact = spark.createDataFrame([(1, 3), (2, 4), (None, 5), (3, None)], "product_id bigint, quantity int")
     totals = X.heavy_hitters(fact, "product_id", "quantity", counters=10).filter("is_total").agg(F.sum("estimate")).first()[0]
     assert totals == 7.0
+
+
+# --- tables and csv ----------------------------------------------------------------
+
+
+def test_overwrite_keeps_or_replaces_the_schema(spark, tmp_path):
+    from lojastar.sources.lake import Lakehouse, SchemaMismatch
+
+    lake = Lakehouse(spark, str(tmp_path))
+    lake.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "silver", "t")
+    with pytest.raises(SchemaMismatch):
+        lake.overwrite(spark.createDataFrame([(1, 2)], "k bigint, v int"), "silver", "t", keep_schema=True)
+    with pytest.raises(SchemaMismatch):
+        lake.overwrite(spark.createDataFrame([(1,)], "k bigint"), "silver", "t", required=["k", "v"])
+    assert lake.overwrite(spark.createDataFrame([(2, "b")], "k bigint, v string"), "silver", "t", keep_schema=True).count() == 1
+    assert lake.overwrite(spark.createDataFrame([(3, 4)], "k bigint, v int"), "silver", "t").schema["v"].dataType == T.IntegerType()
+    lake.create_if_absent("monitoring", "h", Q.QUALITY_HISTORY_SCHEMA)
+    lake.create_if_absent("monitoring", "h", Q.QUALITY_HISTORY_SCHEMA)
+    lake.append(snapshot_rows(spark, [(at(0), 1, 1, 0, 1, 0.0, 0)]), "monitoring", "h")
+    assert lake.read("monitoring", "h").count() == 1
+
+
+def test_csv_scan_reads_typed_or_inferred(spark, tmp_path):
+    from lojastar.sources.csv import csv_scan
+
+    path = tmp_path / "stores.csv"
+    # made-up store rows for the test
+    path.write_text('store_id,store_name,city\n1,"Loja ""Centro""",Recife\n2,"",\\N\n', encoding="utf-8")
+    inferred = csv_scan(spark, str(path))
+    assert dict(inferred.dtypes)["store_id"] == "int"
+    typed = csv_scan(spark, str(path), T.StructType([T.StructField(c, T.StringType()) for c in ("store_id", "store_name", "city")]))
+    rows = sorted(typed.collect())
+    assert rows[0].store_name == 'Loja "Centro"' and rows[1].store_name == "" and rows[1].city is None
