@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,22 +73,64 @@ def feed_schema_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # --- silver ------------------------------------------------------------------
 
 
-def silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Cleaned, deduplicated customers with their silver/quarantine side."""
-    return _silver(spark, feeds_dir).customers.select(*S.CUSTOMER_COLUMNS, "valid")
+def _publish(spark: SparkSession, feeds_dir: str, layer: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace each named table of ``layer`` with its frame and return the tables as written.
 
+    A frame feeding several tables is persisted once, so its lineage is not
+    recomputed for each write.
+    """
+    lake = _lake(spark, feeds_dir)
+    return {name: lake.overwrite(df, layer, name, keep_schema=True) for name, df in frames.items()}
 
-def silver_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _silver(spark, feeds_dir).products.select(*S.PRODUCT_COLUMNS, "valid")
 
+def _publish_split(
+    spark: SparkSession, feeds_dir: str, labelled: DataFrame, name: str, is_valid, flag: str | None
+) -> DataFrame:
+    """Write the valid rows to ``silver.<name>`` and the rest to ``silver.<name>_quarantine``."""
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = labelled.filter(is_valid)
+    rejected = labelled.filter(~is_valid)
+    if flag is not None:
+        valid, rejected = valid.drop(flag), rejected.drop(flag)
+    else:
+        valid = valid.drop("validation_error")
+    tables = _publish(spark, feeds_dir, "silver", {name: valid, f"{name}_quarantine": rejected})
+    labelled.unpersist()
+    if flag is not None:
+        return tables[name].withColumn(flag, F.lit(True)).unionByName(tables[f"{name}_quarantine"].withColumn(flag, F.lit(False)))
+    return tables[name].withColumn("validation_error", F.lit(None).cast("string")).unionByName(tables[f"{name}_quarantine"])
+
+
+def silver_customers(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Cleaned, deduplicated customers with their silver/quarantine side.
+
+    Publishes ``silver.customers`` and ``silver.customers_quarantine``.
+    """
+    rows = _silver(spark, feeds_dir).customers.select(*S.CUSTOMER_COLUMNS, "valid")
+    return _publish_split(spark, feeds_dir, rows, "customers", F.col("valid"), "valid") if publish else rows
 
-def silver_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _silver(spark, feeds_dir).stores.select(*S.STORE_COLUMNS, "valid")
 
+def silver_products(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Cleaned, deduplicated products; publishes ``silver.products`` and its quarantine."""
+    rows = _silver(spark, feeds_dir).products.select(*S.PRODUCT_COLUMNS, "valid")
+    return _publish_split(spark, feeds_dir, rows, "products", F.col("valid"), "valid") if publish else rows
 
-def silver_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Surviving sales, each with the first rule it breaks (null when valid)."""
-    return _silver(spark, feeds_dir).sales().select(*S.SALE_COLUMNS, "validation_error")
+
+def silver_stores(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Cleaned, deduplicated stores; publishes ``silver.stores`` and its quarantine."""
+    rows = _silver(spark, feeds_dir).stores.select(*S.STORE_COLUMNS, "valid")
+    return _publish_split(spark, feeds_dir, rows, "stores", F.col("valid"), "valid") if publish else rows
+
+
+def silver_sales(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Surviving sales, each with the first rule it breaks (null when valid).
+
+    Publishes ``silver.sales`` (without the label) and ``silver.sales_quarantine``.
+    """
+    rows = _silver(spark, feeds_dir).sales().select(*S.SALE_COLUMNS, "validation_error")
+    if not publish:
+        return rows
+    return _publish_split(spark, feeds_dir, rows, "sales", F.col("validation_error").isNull(), None)
 
 
 def silver_sales_strict(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -115,40 +158,55 @@ def silver_census(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # --- gold --------------------------------------------------------------------
 
 
-def gold_dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _gold(spark, feeds_dir).dim_customers()
+def _gold_table(spark: SparkSession, feeds_dir: str, name: str, df: DataFrame, publish: bool) -> DataFrame:
+    return _publish(spark, feeds_dir, "gold", {name: df})[name] if publish else df
+
 
+def gold_dim_customers(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """The customer dimension; publishes ``gold.dim_customers``."""
+    return _gold_table(spark, feeds_dir, "dim_customers", _gold(spark, feeds_dir).dim_customers(), publish)
 
-def gold_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _gold(spark, feeds_dir).dim_products()
 
+def gold_dim_products(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """The product dimension; publishes ``gold.dim_products``."""
+    return _gold_table(spark, feeds_dir, "dim_products", _gold(spark, feeds_dir).dim_products(), publish)
 
-def gold_dim_stores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _gold(spark, feeds_dir).dim_stores()
 
+def gold_dim_stores(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """The store dimension; publishes ``gold.dim_stores``."""
+    return _gold_table(spark, feeds_dir, "dim_stores", _gold(spark, feeds_dir).dim_stores(), publish)
 
-def gold_dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _gold(spark, feeds_dir).dim_date()
 
+def gold_dim_date(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """The date dimension of days with sales; publishes ``gold.dim_date``."""
+    return _gold_table(spark, feeds_dir, "dim_date", _gold(spark, feeds_dir).dim_date(), publish)
 
-def gold_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _gold(spark, feeds_dir).fact
 
+def gold_fact_sales(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """The sales fact; publishes ``gold.fact_sales``."""
+    return _gold_table(spark, feeds_dir, "fact_sales", _gold(spark, feeds_dir).fact, publish)
 
-def gold_sales_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return G.sales_daily(_gold(spark, feeds_dir).fact)
 
+def gold_sales_daily(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Daily mart; publishes ``gold.sales_daily``."""
+    return _gold_table(spark, feeds_dir, "sales_daily", G.sales_daily(_gold(spark, feeds_dir).fact), publish)
 
-def gold_product_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return G.product_performance(_gold(spark, feeds_dir).fact)
 
+def gold_product_performance(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Product mart; publishes ``gold.product_performance``."""
+    mart = G.product_performance(_gold(spark, feeds_dir).fact)
+    return _gold_table(spark, feeds_dir, "product_performance", mart, publish)
 
-def gold_store_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return G.store_performance(_gold(spark, feeds_dir).fact)
 
+def gold_store_performance(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Store mart; publishes ``gold.store_performance``."""
+    mart = G.store_performance(_gold(spark, feeds_dir).fact)
+    return _gold_table(spark, feeds_dir, "store_performance", mart, publish)
 
-def gold_customer_360(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return G.customer_360(_gold(spark, feeds_dir).fact)
+
+def gold_customer_360(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
+    """Customer mart; publishes ``gold.customer_360``."""
+    return _gold_table(spark, feeds_dir, "customer_360", G.customer_360(_gold(spark, feeds_dir).fact), publish)
 
 
 def sales_analytics_view(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -287,11 +345,15 @@ def rejection_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return Q.rejection_rate(_silver(spark, feeds_dir).sales())
 
 
-def quality_snapshot(spark: SparkSession, feeds_dir: str, checked_at=None) -> DataFrame:
-    """One monitoring row; ``checked_at`` defaults to the current instant."""
+def quality_snapshot(spark: SparkSession, feeds_dir: str, checked_at=None, publish: bool = True) -> DataFrame:
+    """One monitoring row; ``checked_at`` defaults to the current instant.
+
+    Appends the row to ``monitoring.pipeline_quality``, creating it if absent.
+    """
     g = _gold(spark, feeds_dir)
     stamp = F.current_timestamp() if checked_at is None else checked_at
-    return Q.quality_snapshot(g.silver.feeds.sales, g.silver.sales(), g.fact, stamp)
+    snapshot = Q.quality_snapshot(g.silver.feeds.sales, g.silver.sales(), g.fact, stamp)
+    return R.record_snapshot(_lake(spark, feeds_dir), snapshot) if publish else snapshot
 
 
 def reconcile_layers(spark: SparkSession, feeds_dir: str) -> DataFrame:

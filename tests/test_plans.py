@@ -30,9 +30,17 @@ def batch_jobs():
     )
 
 
+def lazy(name, spark, feeds_dir):
+    """The job's result before it is published, so its whole plan is visible."""
+    fn = getattr(jobs, name)
+    if "publish" in inspect.signature(fn).parameters:
+        return fn(spark, feeds_dir, publish=False)
+    return fn(spark, feeds_dir)
+
+
 @pytest.mark.parametrize("name", batch_jobs())
 def test_no_python_evaluation_in_batch_jobs(spark, small_dir, name):
-    text = plan(getattr(jobs, name)(spark, small_dir), "simple")
+    text = plan(lazy(name, spark, small_dir), "simple")
     found = [n for n in PYTHON_NODES if n in text]
     assert (not found) or name in PYTHON_BY_DESIGN, found
 
@@ -53,7 +61,7 @@ def test_duplicate_keys_scan_reads_one_column(spark, small_dir):
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
-    text = plan(jobs.silver_sales(spark, small_dir), "simple")
+    text = plan(jobs.silver_sales(spark, small_dir, publish=False), "simple")
     partial = text.index("WindowGroupLimit [sale_id")
     assert "Partial" in text[partial : text.index("\n", partial)] or "row_number(), 1, Partial" in text
     assert "row_number(), 1, Final" in text
