@@ -23,18 +23,15 @@ def _one_per_key_and_file(clean: DataFrame, key: str, value_columns) -> DataFram
     return clean.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
-def customer_versions(customer_feed: DataFrame) -> DataFrame:
-    """Type 2 history of customer attributes, one row per version.
-
-    A version starts at a customer's first file and at every later file whose
-    (name, email, city, state) differ from the previous file's, nulls equal.
-    """
-    clean = clean_customers(customer_feed).filter(F.col("customer_id").isNotNull())
-    per_file = _one_per_key_and_file(clean, "customer_id", CUSTOMER_COLUMNS[1:])
+def _versions(candidates: DataFrame) -> DataFrame:
+    """Version rows from per-file rows: a row starts a version when its tracked
+    attributes differ from the previous row of the same customer (or it is the
+    first, or it is a ``_seed`` that already is a version)."""
     attrs = F.struct(*TRACKED_CUSTOMER_ATTRIBUTES)
-    by_time = Window.partitionBy("customer_id").orderBy("landed_at", "source_file")
-    starts = per_file.withColumn("_prev", F.lag(attrs).over(by_time)).filter(
-        F.col("_prev").isNull() | ~attrs.eqNullSafe(F.col("_prev"))
+    by_time = Window.partitionBy("customer_id").orderBy("landed_at", F.col("_seed").desc(), "source_file")
+    prev = F.lag(attrs).over(by_time)
+    starts = candidates.withColumn("_prev", prev).withColumn("_first", F.row_number().over(by_time) == 1).filter(
+        F.col("_seed") | F.col("_first") | ~attrs.eqNullSafe(F.col("_prev"))
     )
     valid_to = F.lead("landed_at").over(by_time)
     return starts.select(
@@ -44,6 +41,45 @@ def customer_versions(customer_feed: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def _per_file_customers(customer_rows: DataFrame) -> DataFrame:
+    clean = clean_customers(customer_rows).filter(F.col("customer_id").isNotNull())
+    return _one_per_key_and_file(clean, "customer_id", CUSTOMER_COLUMNS[1:]).withColumn("_seed", F.lit(False))
+
+
+def customer_versions(customer_feed: DataFrame) -> DataFrame:
+    """Type 2 history of customer attributes, one row per version.
+
+    A version starts at a customer's first file and at every later file whose
+    (name, email, city, state) differ from the previous file's, nulls equal.
+    """
+    return _versions(_per_file_customers(customer_feed))
+
+
+def merge_customer_delivery(history, delivery: DataFrame) -> DataFrame:
+    """Merge one delivery of customer rows into a stored type 2 history.
+
+    ``history`` is a :class:`~lojastar.streaming.keyed.KeyedTable` keyed by
+    ``customer_id``. For each customer in the delivery the current version
+    is taken as a seed, the delivery's files are compared with it in landing
+    order, the current version is closed where a change starts a new one,
+    and only the key blocks of those customers are rewritten. Returns the
+    new version rows of the touched customers.
+    """
+    per_file = _per_file_customers(delivery)
+    touched = per_file.select("customer_id").distinct()
+    candidates = per_file
+    if history.exists():
+        current = history.read().filter("is_current").join(touched, "customer_id", "left_semi")
+        seeds = current.select(
+            *CUSTOMER_COLUMNS,
+            F.col("valid_from").alias("landed_at"),
+            F.lit("").alias("source_file"),
+            F.lit(True).alias("_seed"),
+        )
+        candidates = seeds.unionByName(per_file.select(*seeds.columns))
+    return history.replace_keys(_versions(candidates), touched)
+
+
 def product_price_changes(product_feed: DataFrame) -> DataFrame:
     """Every change of a product's list price from one delivery file to the next."""
     clean = clean_products(product_feed).filter(F.col("product_id").isNotNull())
