@@ -290,3 +290,19 @@ def test_csv_scan_reads_typed_or_inferred(spark, tmp_path):
     typed = csv_scan(spark, str(path), T.StructType([T.StructField(c, T.StringType()) for c in ("store_id", "store_name", "city")]))
     rows = sorted(typed.collect())
     assert rows[0].store_name == 'Loja "Centro"' and rows[1].store_name == "" and rows[1].city is None
+
+
+def test_bronze_batch_load_refuses_a_feed_missing_a_column(spark, tmp_path):
+    from lojastar.plans.refresh import bronze_batch_load
+    from lojastar.sources.lake import Lakehouse, SchemaMismatch
+
+    feeds = tmp_path / "feeds"
+    # made-up store rows without the region column
+    spark.createDataFrame(
+        [(1, "Loja", "Recife", "PE", "f", at(0))], "store_id bigint, store_name string, city string, state string, source_file string, landed_at timestamp"
+    ).write.parquet(str(feeds / "store_feed.parquet"))
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    with pytest.raises(SchemaMismatch):
+        bronze_batch_load(spark, str(feeds), lake, str(tmp_path / "state"), "store_feed")
+    assert not lake.exists("bronze", "store_feed")
+    assert spark.read.text(str(tmp_path / "state" / "store_feed" / "schema")).count() == 1
