@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # long-running streams checkpoint every upsert; drop those files once unused
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
