@@ -79,10 +79,10 @@ def _misra_gries(counters: int):
 def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000) -> DataFrame:
     """Per-task Misra-Gries summaries of ``weight`` by ``key``, added up by key.
 
-    Returns (key, estimate, total_weight): the summed summaries and, on every
-    row, the exact total weight of all rows. The total travels with the
-    summaries as one marker row per task and is spread by a window over the
-    per-key rows, which number at most ``counters`` per task.
+    Returns rows (is_total, key, estimate): the summed summary of each key,
+    and with ``is_total`` set, the exact total weight seen by each task (the
+    key of those rows is meaningless). The per-key rows number at most
+    ``counters`` per task before they are added up.
     """
     pairs = df.select(F.col(key).cast("bigint").alias("key"), F.col(weight).cast("double").alias("weight"))
     summaries = pairs.mapInPandas(_misra_gries(counters), "key bigint, weight double, is_total boolean")

@@ -275,8 +275,8 @@ def label_survivors(
 class Silver:
     """The four labelled silver entities of one set of feeds.
 
-    Building the parents once and passing them to the sales labeller keeps the
-    plan of each query a single DAG; Spark reuses identical subplans.
+    The parents are built once per object and handed to the sales labeller,
+    so every report built from one ``Silver`` shares the same parent frames.
     """
 
     def __init__(self, feeds, regions: Sequence[str] = REGIONS):
