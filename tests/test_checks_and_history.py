@@ -122,6 +122,7 @@ def test_rule_violations_count_nan_and_ignore_nulls(spark):
 
 
 def tiny_feeds(spark, sale_customer=1, name="Ana"):
+    # made-up customer, product, store and sale rows for the test
     audit = "source_file string, landed_at timestamp"
     customers = spark.createDataFrame(
         [(1, name, "a@example.test", "Recife", "PE", "2025-01-01", "c1", at(0))],
@@ -160,6 +161,7 @@ def test_constrained_load_writes_parents_first_only_when_clean(spark):
 def test_insert_new_keys_adds_each_new_key_once(spark, tmp_path):
     target = str(tmp_path / "customers")
     cols = "customer_id bigint, name string, source_file string, landed_at timestamp"
+    # made-up customers for the test
     spark.createDataFrame([(1, "Ana", "f1", at(0))], cols).write.parquet(target)
     incoming = spark.createDataFrame(
         [(1, "Ana Maria", "f2", at(1)), (2, "Bia", "f3", at(2)), (2, "Beatriz", "f2", at(1)), (None, "?", "f2", at(1))], cols
@@ -175,6 +177,7 @@ def test_insert_new_keys_adds_each_new_key_once(spark, tmp_path):
 
 
 def test_customer_versions_start_only_on_changes(spark):
+    # made-up customer deliveries for the test
     cols = "customer_id bigint, name string, email string, city string, state string, created_at string, source_file string, landed_at timestamp"
     rows = [
         (1, "Ana", "a@x.test", "Recife", "PE", "2025-01-01", "f1", at(0)),

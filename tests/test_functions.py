@@ -17,6 +17,7 @@ def one_column(spark, values, ddl):
 
 
 def test_local_timestamp_accepts_only_the_sale_time_shapes(spark):
+    # made-up sale time texts, good and deliberately broken, for the test
     cases = {
         "2025-01-01 10:08:58": dt.datetime(2025, 1, 1, 10, 8, 58),
         "2025-01-01T10:12:42": dt.datetime(2025, 1, 1, 10, 12, 42),

@@ -68,6 +68,7 @@ def parents(spark):
 
 
 def test_each_rule_fires_and_the_first_failure_wins(spark):
+    # made-up sales, one per rule, for the test
     ok = dict(c=1, p=10, s=100, q=2, u=10.0, d=0.0, t="2025-01-01 10:00:00")
     cases = [
         (None, ok, "INVALID_SALE_ID"),
@@ -118,6 +119,7 @@ def test_strict_rules_add_discount_cap_and_exact_payment_methods(spark):
 
 
 def test_null_state_or_region_goes_to_quarantine_not_nowhere(spark):
+    # made-up stores with broken state and region values for the test
     stores = spark.createDataFrame(
         [
             (1, "Loja A", "Cidade", "SP", "Sudeste"),
