@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def test_strict_rules_add_discount_cap_and_exact_payment_methods(spark):
         2: (" Pix", None),
         3: ("PIX", "INVALID_PAYMENT_METHOD"),
         4: ("Cartao de Credito", "INVALID_PAYMENT_METHOD"),
-        5: ("Cartão de Crédito", "INVALID_PAYMENT_METHOD"),
+        5: (unicodedata.normalize("NFD", "Cartão de Crédito"), "INVALID_PAYMENT_METHOD"),  # decomposed accents
         6: ("Cartão de Crédito", None),
         7: ("", "INVALID_PAYMENT_METHOD"),
         8: (None, "INVALID_PAYMENT_METHOD"),
