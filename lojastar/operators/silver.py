@@ -284,9 +284,14 @@ class Silver:
         self.customers = silver_customers(feeds.customers)
         self.products = silver_products(feeds.products)
         self.stores = silver_stores(feeds.stores, regions)
+        self._sales: dict[bool, DataFrame] = {}
 
     def sales(self, strict: bool = False) -> DataFrame:
-        return label_sales(self.feeds.sales, self.customers, self.products, self.stores, strict=strict)
+        """Labelled sales; the same frame is returned on every call, so a report
+        that uses both the labels and the fact shares one plan subtree."""
+        if strict not in self._sales:
+            self._sales[strict] = label_sales(self.feeds.sales, self.customers, self.products, self.stores, strict=strict)
+        return self._sales[strict]
 
     def valid_sales(self) -> DataFrame:
         return self.sales().filter(F.col("validation_error").isNull())
