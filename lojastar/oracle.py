@@ -563,6 +563,25 @@ FROM (SELECT CAST(date_trunc('month', sale_timestamp) AS DATE) AS month, count(*
 """
 )
 
+def _completeness_sql() -> str:
+    from lojastar.sources.feeds import EXPECTED_SCHEMAS
+
+    parts = []
+    for feed, schema in EXPECTED_SCHEMAS.items():
+        columns = list(schema.fieldNames())
+        if feed == "product_feed":
+            columns.insert(columns.index("created_at") + 1, "created_ad")
+        for c in columns:
+            nulls = f"count(*) FILTER (WHERE {c} IS NULL)"
+            parts.append(
+                f"SELECT '{feed}' AS table_name, '{c}' AS column_name, count(*) AS rows, {nulls} AS nulls, "
+                f"CAST({pct(f'count(*) - {nulls}', 'count(*)')} AS DOUBLE) AS filled_pct FROM {feed}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_COMPLETENESS = _completeness_sql()
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "bronze_feed_counts": BRONZE_FEED_COUNTS,
@@ -625,4 +644,5 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_repeat_customers": MONTHLY_REPEAT_CUSTOMERS,
     "discount_depth_by_category": DISCOUNT_DEPTH_BY_CATEGORY,
     "monthly_rejection_trend": MONTHLY_REJECTION_TREND,
+    "column_completeness": COLUMN_COMPLETENESS,
 }
