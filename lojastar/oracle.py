@@ -582,6 +582,72 @@ def _completeness_sql() -> str:
 
 COLUMN_COMPLETENESS = _completeness_sql()
 
+_DATE_TEXT = r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?"
+_SALE_TIME = r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+
+
+def _violation(table: str, feed: str, column: str, rule: str, fails: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM {feed} WHERE {fails}"
+
+
+def _bad_money(c: str) -> str:
+    return f"{c} IS NOT NULL AND (isnan({c}) OR try_cast(CAST({c} AS VARCHAR) AS DECIMAL(10,2)) IS NULL)"
+
+
+def _unparsed(c: str, pattern: str, text: str) -> str:
+    return f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, '{pattern}') OR try_cast({text} AS TIMESTAMP) IS NULL)"
+
+
+_CHECKS = [
+    ("customers", "customer_feed", "customer_id", "not_null", "customer_id IS NULL"),
+    ("customers", "customer_feed", "name", "not_null", "name IS NULL"),
+    ("customers", "customer_feed", "email", "not_null", "email IS NULL"),
+    ("customers", "customer_feed", "created_at", "not_null", "created_at IS NULL"),
+    ("customers", "customer_feed", "name", "max_length", "length(name) > 150"),
+    ("customers", "customer_feed", "email", "max_length", "length(email) > 150"),
+    ("customers", "customer_feed", "city", "max_length", "length(city) > 100"),
+    ("customers", "customer_feed", "state", "max_length", "length(state) > 2"),
+    ("customers", "customer_feed", "created_at", "type", _unparsed("created_at", _DATE_TEXT, "created_at")),
+    ("products", "product_feed", "product_id", "not_null", "product_id IS NULL"),
+    ("products", "product_feed", "product_name", "not_null", "product_name IS NULL"),
+    ("products", "product_feed", "cost", "not_null", "cost IS NULL"),
+    ("products", "product_feed", "price", "not_null", "price IS NULL"),
+    ("products", "product_feed", "created_at", "not_null", "created_at IS NULL"),
+    ("products", "product_feed", "product_name", "max_length", "length(product_name) > 200"),
+    ("products", "product_feed", "category", "max_length", "length(category) > 100"),
+    ("products", "product_feed", "brand", "max_length", "length(brand) > 100"),
+    ("products", "product_feed", "cost", "numeric", _bad_money("cost")),
+    ("products", "product_feed", "price", "numeric", _bad_money("price")),
+    ("products", "product_feed", "created_at", "type", _unparsed("created_at", _DATE_TEXT, "created_at")),
+    ("stores", "store_feed", "store_id", "not_null", "store_id IS NULL"),
+    ("stores", "store_feed", "store_name", "not_null", "store_name IS NULL"),
+    ("stores", "store_feed", "store_name", "max_length", "length(store_name) > 150"),
+    ("stores", "store_feed", "city", "max_length", "length(city) > 100"),
+    ("stores", "store_feed", "state", "max_length", "length(state) > 2"),
+    ("stores", "store_feed", "region", "max_length", "length(region) > 50"),
+    ("sales", "sale_feed", "sale_id", "not_null", "sale_id IS NULL"),
+    ("sales", "sale_feed", "customer_id", "not_null", "customer_id IS NULL"),
+    ("sales", "sale_feed", "product_id", "not_null", "product_id IS NULL"),
+    ("sales", "sale_feed", "store_id", "not_null", "store_id IS NULL"),
+    ("sales", "sale_feed", "quantity", "not_null", "quantity IS NULL"),
+    ("sales", "sale_feed", "unit_price", "not_null", "unit_price IS NULL"),
+    ("sales", "sale_feed", "sale_timestamp", "not_null", "sale_timestamp IS NULL"),
+    ("sales", "sale_feed", "payment_method", "max_length", "length(payment_method) > 50"),
+    ("sales", "sale_feed", "unit_price", "numeric", _bad_money("unit_price")),
+    ("sales", "sale_feed", "discount", "numeric", _bad_money("discount")),
+    ("sales", "sale_feed", "sale_timestamp", "type", _unparsed("sale_timestamp", _SALE_TIME, "replace(sale_timestamp, 'T', ' ')")),
+    ("sales", "sale_feed s", "customer_id", "foreign_key",
+     "s.customer_id IS NOT NULL AND s.customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)"),
+    ("sales", "sale_feed s", "product_id", "foreign_key",
+     "s.product_id IS NOT NULL AND s.product_id NOT IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL)"),
+    ("sales", "sale_feed s", "store_id", "foreign_key",
+     "s.store_id IS NOT NULL AND s.store_id NOT IN (SELECT store_id FROM store_feed WHERE store_id IS NOT NULL)"),
+]
+
+RELATIONAL_LOAD_CONSTRAINED = (
+    "SELECT * FROM (\n" + "\nUNION ALL\n".join(_violation(*c) for c in _CHECKS) + "\n) WHERE violations > 0"
+)
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "bronze_feed_counts": BRONZE_FEED_COUNTS,
@@ -645,4 +711,5 @@ ORACLE_SQL: dict[str, str] = {
     "discount_depth_by_category": DISCOUNT_DEPTH_BY_CATEGORY,
     "monthly_rejection_trend": MONTHLY_REJECTION_TREND,
     "column_completeness": COLUMN_COMPLETENESS,
+    "relational_load_constrained": RELATIONAL_LOAD_CONSTRAINED,
 }
