@@ -76,3 +76,8 @@ def test_region_report_joins_only_the_store_dimension(spark, small_dir):
     text = plan(jobs.region_summary(spark, small_dir), "simple")
     assert "store_feed.parquet" in text and "customer_feed.parquet" in text  # customers are still probed in silver
     assert text.count("customer_feed.parquet") == 1
+
+
+def test_top_k_per_state_limits_candidates_before_the_shuffle(spark, small_dir):
+    text = plan(jobs.top_customers_per_state(spark, small_dir), "simple")
+    assert "WindowGroupLimit [state" in text and "row_number(), 5, Partial" in text
