@@ -2,11 +2,16 @@
 
 Every function takes a SparkSession and the directory holding the four feed
 tables (``customer_feed``, ``product_feed``, ``store_feed``, ``sale_feed`` as
-Parquet) and returns a lazy DataFrame; nothing is collected to the driver.
+Parquet) and returns a DataFrame; no data rows are collected to the driver.
 Parameters that a report needs have defaults and can be passed by keyword.
 
 The silver and gold frames are rebuilt from the feeds inside each job, as a
-full refresh would; :mod:`lojastar.plans.refresh` writes them as tables.
+full refresh would. Jobs that build a table (the silver entities with their
+quarantines, the gold dimensions, fact and marts, the quality snapshot) also
+publish it below the session's warehouse root (``lojastar.warehouse.dir``,
+else ``spark.sql.warehouse.dir``) and return the table as written; pass
+``publish=False`` for the lazy frame. :mod:`lojastar.plans.refresh` writes
+all layers from landing files in one run.
 """
 
 from __future__ import annotations
