@@ -1,0 +1,189 @@
+"""Finds credentials in texts, also inside nested encodings.
+
+A worklist starts with the text itself. Each layer is scanned, then every encoded
+stretch in it (percent and Unicode escapes, character references, base64,
+compressed data) is unwrapped into a new layer, until none is left. A layer that was
+already seen at the same place is not unwrapped again. Spans found in inner layers
+are mapped to the characters of the outer text that hold them.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import hashlib
+import html
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+KINDS = ("assign", "access", "hex")
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+)
+ASSIGN_HINTS = ("passw", "secret", "token", "api")
+ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|(&#?[0-9A-Za-z]+;)")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# a layer larger than this is scanned up to here and counted as cut
+MAX_LAYER = 64 << 20
+
+Span = tuple[int, int, int]
+Place = Callable[[int, int], tuple[int, int]]
+
+
+def scan(text: str) -> list[Span]:
+    """``(start, kind, end)`` of the credentials written plainly in a text:
+    leftmost matches that don't overlap others of their kind."""
+    found = []
+    lowered = text.lower()
+    if any(hint in lowered for hint in ASSIGN_HINTS):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    if "AKIA" in text:
+        found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    return found
+
+
+def _unescape(m: re.Match) -> str:
+    """The characters that one escape stands for, or the escape if it is none."""
+    if m[1]:
+        try:
+            return bytes.fromhex(m[1].replace("%", "")).decode()
+        except UnicodeDecodeError:
+            return m[0]
+    if m[4]:
+        return html.unescape(m[4])
+    number = int(m[2] or m[3], 16)
+    return chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else m[0]
+
+
+def _unescaped_lines(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+    """Each line that holds escapes, with these replaced."""
+    at = 0
+    while m := ESCAPES.search(text, at):
+        start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
+        end = len(text) if end < 0 else end
+        pieces, firsts, lasts, done = [], [], [], start
+        for e in ESCAPES.finditer(text, start, end):
+            plain = _unescape(e)
+            pieces += [text[done : e.start()], plain]
+            firsts += [*range(done, e.start()), *[e.start()] * len(plain)]
+            lasts += [*range(done + 1, e.start() + 1), *[e.end()] * len(plain)]
+            done = e.end()
+        pieces.append(text[done:end])
+        firsts += range(done, end)
+        lasts += range(done + 1, end + 1)
+        line = "".join(pieces)
+        if line != text[start:end]:
+            yield line, lambda a, b, f=firsts, l=lasts: place(f[a], l[b - 1])
+        at = end
+
+
+def _inflate(data: bytes) -> tuple[bytes, bool]:
+    """Unpack zlib or gzip data; whether it was cut at :data:`MAX_LAYER`."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        try:
+            unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            unpacked = unpack.decompress(data, MAX_LAYER)
+        except zlib.error:
+            break
+        if unpack.unconsumed_tail:
+            return unpacked, True
+        if unpacked == data:
+            break
+        data = unpacked
+    return data, False
+
+
+def _base64_layers(text: str, place: Place) -> Iterator[tuple[str, Place, bool]]:
+    """The text inside each base64 stretch, unpacked if it is compressed."""
+    for m in BASE64.finditer(text):
+        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+        if len(run) % 4 == 1:
+            continue
+        try:
+            data, cut = _inflate(base64.b64decode(run + "=" * (-len(run) % 4)))
+            layer = data.decode("utf-8", "ignore" if cut else "strict")
+        except (binascii.Error, UnicodeDecodeError):
+            continue
+        if layer and sum(c.isprintable() or c.isspace() for c in layer) == len(layer):
+            yield layer, lambda a, b, s=m.start(), e=m.end(): place(s, e), cut
+
+
+def find_secrets(text: str | None) -> tuple[list[Span], list[Span], int]:
+    """The plain spans, all spans, and the number of layers that were cut."""
+    text = text or ""
+    plain = sorted(scan(text))
+    found, cuts = set(plain), 0
+    work: list[tuple[str, Place]] = [(text, lambda a, b: (a, b))]
+    seen = set()
+    while work:
+        layer, place = work.pop()
+        inner = [(line, at, False) for line, at in _unescaped_lines(layer, place)]
+        for unwrapped, at, cut in (*inner, *_base64_layers(layer, place)):
+            key = (hash(unwrapped), len(unwrapped), at(0, len(unwrapped)))
+            if key in seen:
+                continue
+            seen.add(key)
+            cuts += cut
+            for start, kind, end in scan(unwrapped):
+                first, last = at(start, end)
+                found.add((first, kind, last))
+            work.append((unwrapped, at))
+    return plain, sorted(found), cuts
+
+
+def written(spans: list[Span]) -> str:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+
+
+def redact(text: str | None, spans: list[Span], mask: str) -> str | None:
+    """``text`` with each stretch of overlapping spans replaced by ``mask``."""
+    if not spans:
+        return text
+    pieces, done = [], 0
+    for start, _, end in spans:
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
+def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: counts per kind and a digest of the plainly
+    written credentials, and ``spans`` with those in inner layers too.
+
+    Offsets count code points, the end is exclusive. Null and empty texts have no
+    spans. ``layers_cut`` counts unpacked layers beyond 64 MB, which are read up to there.
+    """
+    schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, layers_cut long"
+
+    @F.pandas_udf(schema)
+    def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            rows = []
+            for text in batch:
+                plain, every, cuts = find_secrets(text)
+                counts = [sum(k == kind for _, k, _ in plain) for kind in range(len(KINDS))]
+                rows.append((*counts, hashlib.sha256(written(plain).encode()).hexdigest(), written(every), cuts))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    return docs.select(F.col(id_col).alias("doc_id"), search(F.col(text_col)).alias("found")).select("doc_id", "found.*")
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every credential, also an encoded one, replaced by ``mask``."""
+
+    @F.pandas_udf("string")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([redact(t, find_secrets(t)[1], mask) for t in batch], dtype=object)
+
+    return docs.withColumn(text_col, clean(F.col(text_col)))
