@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojastar.llm import decontaminate, mixing, quality, secrets, simhash
+from lojastar.llm import credentials, decontaminate, mixing, quality, simhash
 from lojastar.llm.jobs import MAX_BITS, SHINGLE_WORDS, table
 from lojastar.llm.text import document_key, word_count
 from lojastar.session import fresh_dir
@@ -35,7 +35,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials masked and ``n_chars`` brought in line."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return credentials.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

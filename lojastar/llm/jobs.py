@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lojastar.llm import decontaminate, mixing, quality, secrets, simhash
+from lojastar.llm import (
+    credentials,
+    decontaminate,
+    embeddings,
+    language,
+    mixing,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+    webpage,
+)
 from lojastar.llm.components import durable
 from lojastar.llm.text import document_key, word_count
 
@@ -60,9 +71,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, written plainly or inside encodings."""
-    return secrets.secret_spans(table(spark, folder, "documents"))
+    return credentials.secret_spans(table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by a model fitted on the labelled ones."""
     return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of embeddings with a cosine similarity of 0.95 or more."""
+    return embeddings.embedding_classes(table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, by labelling each of its words."""
+    return language.document_languages(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return webpage.main_texts(table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share passages of 50 words or more, with the first one."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

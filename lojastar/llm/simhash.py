@@ -33,30 +33,36 @@ from lojastar.llm.pairing import comparison_tasks
 from lojastar.llm.text import document_key
 
 HASH_SEED = 42
+HASHES = 1 << 16
 LEAF = 256
 SHARD_ROWS = 2000
 ROWS_PER_GROUP = 40_000
 
 
-def fingerprint(text: str | None, shingle_words: int) -> int:
-    """SimHash of one text as an unsigned number; 0 for a text without words.
+def shingle_hashes(text: str | None, shingle_words: int) -> Iterator[np.ndarray]:
+    """Hashes of all shingles of a text in order, some thousands at a time.
 
     A-Z are lower-cased; words lie between ASCII white space. A text with fewer
-    words than a shingle is one shingle.
+    words than a shingle is one shingle, one without words has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
-        return 0
-    joined = b" ".join(words)
+        return
+    joined, width = b" ".join(words), min(shingle_words, len(words))
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    width = min(shingle_words, len(words))
-    starts = np.concatenate(([0], ends[:-width] + 1)) if len(words) > width else np.zeros(1, np.int64)
+    starts, ends = np.append(0, ends[:-1] + 1)[: len(words) - width + 1], ends[width - 1 :]
     digest = xxhash.xxh64_intdigest
-    ones, total = np.zeros(64, np.int64), len(starts)
-    for at in range(0, total, 1 << 16):
-        spans = zip(starts[at : at + (1 << 16)].tolist(), ends[width - 1 :][at : at + (1 << 16)].tolist(), strict=False)
-        hashes = np.array([digest(joined[s:e], HASH_SEED) for s, e in spans], np.uint64)
+    for at in range(0, len(starts), HASHES):
+        spans = zip(starts[at : at + HASHES].tolist(), ends[at : at + HASHES].tolist(), strict=True)
+        yield np.array([digest(joined[s:e], HASH_SEED) for s, e in spans], np.uint64)
+
+
+def fingerprint(text: str | None, shingle_words: int) -> int:
+    """SimHash of one text as an unsigned number; 0 for a text without words."""
+    ones, total = np.zeros(64, np.int64), 0
+    for hashes in shingle_hashes(text, shingle_words):
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
     return int(np.packbits(ones * 2 > total).view(np.uint64)[0])
 
 
