@@ -94,8 +94,13 @@ class AdditiveModel:
         return step
 
     def _pair_tree(self, g: np.ndarray, h: np.ndarray) -> np.ndarray:
-        """A cut along the first feature, then one along the second in each half."""
-        _, cut = self._split(g.sum(axis=1), h.sum(axis=1))
+        """The cut along the first feature that gains most with one along the second in each half."""
+
+        def gain(rows: slice) -> float:
+            across = g[rows].sum(axis=0), h[rows].sum(axis=0)
+            return self._split(*across)[0] + _gain(*(a.sum() for a in across))
+
+        cut = max(range(len(g)), key=lambda at: gain(slice(0, at)) + gain(slice(at, None)))
         step = np.zeros_like(g)
         for rows in (slice(0, cut), slice(cut, None)):
             if not g[rows].size:

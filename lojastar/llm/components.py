@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lojastar.session import checkpoint_root
+from lojastar.session import checkpoint_root, fresh_dir
 
 
 def durable(frame: DataFrame) -> DataFrame:
@@ -18,6 +21,19 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def stored(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` as a Parquet table in the shared checkpoint folder, deleted on exit."""
+    spark = frame.sparkSession
+    folder = fresh_dir(spark, purpose)
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def merge_classes(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the classes of linked positions in place.
 

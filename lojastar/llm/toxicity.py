@@ -128,6 +128,7 @@ class Landmarks:
                 some = slice(lo, lo + 4096)
                 reach = at[some, None] + np.arange(min(PIECE, int((last[word[some]] - at[some]).max())))
                 text = np.where(reach < last[word[some], None], shown[np.minimum(reach, len(shown) - 1)], 0)
+                text = np.take_along_axis(text, np.argsort(text == 0, axis=1, kind="stable"), axis=1)  # letters only
                 kernel[some] = subsequence_kernel(text, self.codes[mark[some]]) / self.own[mark[some]]
             where, row = np.unique(sentence[first[word]], return_inverse=True)
             found = np.zeros((len(where), len(self.parts)))
