@@ -94,7 +94,7 @@ def sales_view(gold, dimensions: Sequence[str] = ALL_DIMENSIONS) -> DataFrame:
 
 def _kpis(view: DataFrame) -> DataFrame:
     g = view.agg(
-        F.countDistinct("sale_id").alias("total_sales"),
+        F.count("sale_id").alias("total_sales"),
         total(F.col("net_amount")).alias("_revenue"),
         total(F.col("profit")).alias("_profit"),
         F.count("net_amount").alias("_n"),
@@ -157,7 +157,7 @@ def region_summary(view: DataFrame) -> DataFrame:
         .agg(
             total(F.col("net_amount")).alias("revenue"),
             total(F.col("profit")).alias("profit"),
-            F.countDistinct("sale_id").alias("sales"),
+            F.count("sale_id").alias("sales"),
         )
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("region").asc_nulls_last())
     )
@@ -192,7 +192,7 @@ def top_products(view: DataFrame, k: int = 10) -> DataFrame:
 def top_stores(view: DataFrame, k: int = 10) -> DataFrame:
     """The k (store_name, region) groups with the highest revenue."""
     g = view.groupBy("store_name", "region").agg(
-        F.countDistinct("sale_id").alias("sales"),
+        F.count("sale_id").alias("sales"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         total(F.col("net_amount")).alias("revenue"),
         total(F.col("profit")).alias("profit"),
@@ -208,7 +208,7 @@ def payment_share(view: DataFrame) -> DataFrame:
     payment method, so the unpartitioned window never sees fact rows.
     """
     g = view.groupBy("payment_method").agg(
-        F.countDistinct("sale_id").alias("sales"),
+        F.count("sale_id").alias("sales"),
         total(F.col("net_amount")).alias("revenue"),
     )
     all_sales = F.sum("sales").over(Window.partitionBy())
@@ -256,7 +256,7 @@ def monthly_region_category(view: DataFrame) -> DataFrame:
         total(F.col("net_amount")).alias("revenue"),
         total(F.col("profit")).alias("profit"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.countDistinct("sale_id").alias("sales"),
+        F.count("sale_id").alias("sales"),
     )
     return g.select(
         "month",
@@ -357,7 +357,7 @@ def customer_state_summary(view: DataFrame) -> DataFrame:
     """Buyers, sales and revenue per customer state, with revenue per buyer."""
     g = view.groupBy("state").agg(
         F.countDistinct("customer_id").alias("buyers"),
-        F.countDistinct("sale_id").alias("sales"),
+        F.count("sale_id").alias("sales"),
         total(F.col("net_amount")).alias("revenue"),
     )
     return g.select(
@@ -408,7 +408,7 @@ def top_customers_per_state(view: DataFrame, k: int = 5) -> DataFrame:
     """
     per_customer = view.groupBy("state", "customer_id").agg(
         total(F.col("net_amount")).alias("total_spent"),
-        F.countDistinct("sale_id").alias("sales"),
+        F.count("sale_id").alias("sales"),
     )
     w = Window.partitionBy("state").orderBy(F.col("total_spent").desc(), F.col("customer_id").asc())
     ranked = per_customer.withColumn("rank_in_state", F.row_number().over(w).cast("int"))

@@ -123,7 +123,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units_sold"),
         total(F.col("net_amount")).alias("revenue"),
         total(F.col("profit")).alias("profit"),
-        F.countDistinct("sale_id").alias("orders"),
+        F.count("sale_id").alias("orders"),
     )
 
 
@@ -132,13 +132,13 @@ def store_performance(fact: DataFrame) -> DataFrame:
         total(F.col("net_amount")).alias("revenue"),
         total(F.col("profit")).alias("profit"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.countDistinct("sale_id").alias("orders"),
+        F.count("sale_id").alias("orders"),
     )
 
 
 def customer_360(fact: DataFrame) -> DataFrame:
     g = fact.groupBy("customer_id").agg(
-        F.countDistinct("sale_id").alias("total_orders"),
+        F.count("sale_id").alias("total_orders"),
         total(F.col("net_amount")).alias("total_spent"),
         F.count("net_amount").alias("_n"),
         F.max("sale_timestamp").alias("last_purchase"),
