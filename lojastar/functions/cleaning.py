@@ -47,9 +47,14 @@ def local_timestamp(c: Column) -> Column:
     return F.when(c.rlike(SALE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def registration_time(c: Column) -> Column:
+    """The local time of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text, else null."""
+    return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
+
+
 def date_from_text(c: Column) -> Column:
     """The date of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text, else null."""
-    return F.to_date(F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz")))
+    return F.to_date(registration_time(c))
 
 
 def two_letter_code(c: Column) -> Column:

@@ -32,7 +32,7 @@ from lojastar.plans import refresh as R
 from lojastar.session import warehouse_root
 from lojastar.sources import relational as REL
 from lojastar.sources.feeds import EXPECTED_SCHEMAS, FEED_NAMES, Feeds, read_feed
-from lojastar.sources.lake import Lakehouse
+from lojastar.sources.lake import Lakehouse, SchemaMismatch
 
 
 def _silver(spark: SparkSession, feeds_dir: str) -> S.Silver:
@@ -57,7 +57,14 @@ def _lake(spark: SparkSession, feeds_dir: str) -> Lakehouse:
 
 
 def bronze_batch_load(spark: SparkSession, feeds_dir: str, feed: str = "sale_feed") -> DataFrame:
-    """Replace every feed's bronze table with the feed as delivered; return one of them."""
+    """Replace every feed's bronze table with the feed as delivered; return one of them.
+
+    A column missing from any feed stops the load before the first write.
+    """
+    for name in FEED_NAMES:
+        missing = set(EXPECTED_SCHEMAS[name].names) - set(read_feed(spark, feeds_dir, name).columns)
+        if missing:
+            raise SchemaMismatch(f"{name} lacks columns {sorted(missing)}")
     lake = _lake(spark, feeds_dir)
     state = f"{lake.root}/_state"
     tables = {f: R.bronze_batch_load(spark, feeds_dir, lake, state, f) for f in FEED_NAMES}
@@ -130,11 +137,13 @@ def silver_stores(spark: SparkSession, feeds_dir: str, publish: bool = True) ->
 def silver_sales(spark: SparkSession, feeds_dir: str, publish: bool = True) -> DataFrame:
     """Surviving sales, each with the first rule it breaks (null when valid).
 
-    Publishes ``silver.sales`` (without the label) and ``silver.sales_quarantine``.
+    Publishes the parents first, then ``silver.sales`` (without the label) and
+    ``silver.sales_quarantine``, checked against the parents as written.
     """
-    rows = _silver(spark, feeds_dir).sales().select(*S.SALE_COLUMNS, "validation_error")
     if not publish:
-        return rows
+        return _silver(spark, feeds_dir).sales().select(*S.SALE_COLUMNS, "validation_error")
+    parents = [build(spark, feeds_dir) for build in (silver_customers, silver_products, silver_stores)]
+    rows = S.label_sales(read_feed(spark, feeds_dir, "sale_feed"), *parents).select(*S.SALE_COLUMNS, "validation_error")
     return _publish_split(spark, feeds_dir, rows, "sales", F.col("validation_error").isNull(), None)
 
 
@@ -231,12 +240,12 @@ def dashboard_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def dashboard_slice(
     spark: SparkSession,
     feeds_dir: str,
-    first_date: str | None = "2025-03-01",
-    last_date: str | None = "2025-12-31",
-    regions: Sequence[str] | None = ("Sudeste", "Sul"),
-    categories: Sequence[str] | None = ("Eletrônicos", "Informática", "Celulares"),
+    first_date: str | None = None,
+    last_date: str | None = None,
+    regions: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Headline figures restricted to a period, store regions and categories."""
+    """Headline figures restricted to a period, store regions and categories; None means all."""
     dims = [d for d, used in (("stores", regions is not None), ("products", categories is not None)) if used]
     return A.dashboard_slice(_view(spark, feeds_dir, dims), first_date, last_date, regions, categories)
 
@@ -480,10 +489,15 @@ def table_preview(
 
 
 def relational_load_constrained(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Check the feeds against the relational constraints; load them only when none is violated."""
+    """Check the feeds against the relational constraints; load them only when none is violated.
+
+    Rows whose key a table already has are left out, so a repeated load adds nothing.
+    """
     lake = _lake(spark, feeds_dir)
 
     def write(table: str, rows: DataFrame) -> None:
+        if lake.exists("relational", table):
+            rows = REL.absent_rows(lake.read("relational", table), rows, key=rows.columns[0])
         lake.append(rows, "relational", table)
 
     return REL.constrained_load(Feeds.load(spark, feeds_dir), write)

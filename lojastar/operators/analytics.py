@@ -1,8 +1,8 @@
 """Analytics over the star schema: the wide sales view and dashboard reports.
 
-:func:`sales_view` left-joins the fact to only the dimensions a report needs.
-Dimension keys are unique, so every left join keeps the fact's row count and
-dropping an unused dimension changes no result while saving a shuffle.
+:func:`sales_view` shows each sale with the attributes of the dimensions a report
+needs. They ride along with the joins that check a sale's parents, so no report
+joins a dimension again.
 
 Reports group first and sort or window the grouped rows afterwards, so the
 only unpartitioned steps (a global sort, an ``OVER ()`` total) see one row per
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lojastar.functions.cleaning import month_start
 from lojastar.functions.numeric import div_half_up, mean_half_up, pct_half_up, total
+from lojastar.operators.silver import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 
 ALL_DIMENSIONS = ("customers", "products", "stores")
 
@@ -50,46 +51,29 @@ VIEW_COLUMNS = (
 )
 
 
+DIMENSION_COLUMNS = {
+    "customers": ("customer_id", *(name for name, _ in CUSTOMER_ATTRIBUTES)),
+    "products": ("product_id", *(name for name, _ in PRODUCT_ATTRIBUTES)),
+    "stores": ("store_id", *(name for name, _ in STORE_ATTRIBUTES)),
+}
+
+
 def sales_view(gold, dimensions: Sequence[str] = ALL_DIMENSIONS) -> DataFrame:
     """Fact rows with date parts and the attributes of the chosen dimensions.
 
-    Dimension ids come from the dimension side, so they are null when a fact
-    row has no matching dimension row. Columns of dimensions that are not
-    requested are left out.
+    The attributes come from the join that checked each sale's parents, so
+    the view adds no join. Columns of other dimensions are left out.
     """
-    fact = gold.fact
-    view = fact.select(
-        F.col("sale_id"),
-        F.col("sale_timestamp"),
-        F.to_date("sale_timestamp").alias("date"),
-        F.year("sale_timestamp").alias("year"),
-        F.month("sale_timestamp").alias("month"),
-        F.dayofmonth("sale_timestamp").alias("day"),
-        F.col("customer_id").alias("_customer_fk"),
-        F.col("product_id").alias("_product_fk"),
-        F.col("store_id").alias("_store_fk"),
-        "quantity",
-        "unit_price",
-        "discount",
-        "gross_amount",
-        "net_amount",
-        "total_cost",
-        "profit",
-        "payment_method",
-    )
-    if "customers" in dimensions:
-        dim = gold.dim_customers().select(
-            "customer_id", F.col("name").alias("customer_name"), "city", "state"
-        )
-        view = view.join(dim, F.col("_customer_fk") == F.col("customer_id"), "left")
-    if "products" in dimensions:
-        dim = gold.dim_products().select("product_id", "product_name", "category", "brand")
-        view = view.join(dim, F.col("_product_fk") == F.col("product_id"), "left")
-    if "stores" in dimensions:
-        dim = gold.dim_stores().select("store_id", "store_name", "region")
-        view = view.join(dim, F.col("_store_fk") == F.col("store_id"), "left")
-    keep = [c for c in VIEW_COLUMNS if c in view.columns]
-    return view.select(*keep)
+    left_out = {c for name, columns in DIMENSION_COLUMNS.items() if name not in dimensions for c in columns}
+    dated = gold.wide_fact.withColumns(
+        {
+            "date": F.to_date("sale_timestamp"),
+            "year": F.year("sale_timestamp"),
+            "month": F.month("sale_timestamp"),
+            "day": F.dayofmonth("sale_timestamp"),
+        }
+    )
+    return dated.select(*(c for c in VIEW_COLUMNS if c not in left_out))
 
 
 def _kpis(view: DataFrame) -> DataFrame:

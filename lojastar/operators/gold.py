@@ -158,7 +158,9 @@ class Gold:
     def __init__(self, silver):
         self.silver = silver
         self.valid_sales = silver.valid_sales()
-        self.fact = price_sales(self.valid_sales).select(*FACT_COLUMNS)
+        # the fact with the attributes of each sale's customer, product and store
+        self.wide_fact = price_sales(self.valid_sales)
+        self.fact = self.wide_fact.select(*FACT_COLUMNS)
 
     def dim_customers(self) -> DataFrame:
         return dim_customers(self.silver.customers)

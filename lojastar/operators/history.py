@@ -23,27 +23,28 @@ def _one_per_key_and_file(clean: DataFrame, key: str, value_columns) -> DataFram
     return clean.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
-def _versions(candidates: DataFrame) -> DataFrame:
+def _versions(candidates: DataFrame, *kept: str) -> DataFrame:
     """Version rows from per-file rows: a row starts a version when its tracked
-    attributes differ from the previous row of the same customer (or it is the
-    first, or it is a ``_seed`` that already is a version)."""
+    attributes differ from the previous row of the same customer, or it is the
+    first. A ``_stored`` version comes before a repeat of its own file."""
     attrs = F.struct(*TRACKED_CUSTOMER_ATTRIBUTES)
-    by_time = Window.partitionBy("customer_id").orderBy("landed_at", F.col("_seed").desc(), "source_file")
+    by_time = Window.partitionBy("customer_id").orderBy("landed_at", "source_file", F.col("_stored").desc())
     prev = F.lag(attrs).over(by_time)
     starts = candidates.withColumn("_prev", prev).withColumn("_first", F.row_number().over(by_time) == 1).filter(
-        F.col("_seed") | F.col("_first") | ~attrs.eqNullSafe(F.col("_prev"))
+        F.col("_first") | ~attrs.eqNullSafe(F.col("_prev"))
     )
     valid_to = F.lead("landed_at").over(by_time)
     return starts.select(
         *CUSTOMER_COLUMNS,
         F.col("landed_at").alias("valid_from"),
         valid_to.alias("valid_to"),
+        *kept,
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def _per_file_customers(customer_rows: DataFrame) -> DataFrame:
     clean = clean_customers(customer_rows).filter(F.col("customer_id").isNotNull())
-    return _one_per_key_and_file(clean, "customer_id", CUSTOMER_COLUMNS[1:]).withColumn("_seed", F.lit(False))
+    return _one_per_key_and_file(clean, "customer_id", CUSTOMER_COLUMNS[1:]).withColumn("_stored", F.lit(False))
 
 
 def customer_versions(customer_feed: DataFrame) -> DataFrame:
@@ -59,25 +60,21 @@ def merge_customer_delivery(history, delivery: DataFrame) -> DataFrame:
     """Merge one delivery of customer rows into a stored type 2 history.
 
     ``history`` is a :class:`~lojastar.streaming.keyed.KeyedTable` keyed by
-    ``customer_id``. For each customer in the delivery the current version
-    is taken as a seed, the delivery's files are compared with it in landing
-    order, the current version is closed where a change starts a new one,
-    and only the key blocks of those customers are rewritten. Returns the
-    new version rows of the touched customers.
+    ``customer_id``; it also keeps the ``source_file`` that started a version.
+    The delivery's files are lined up with the stored versions of their
+    customers in landing order, a version is closed where a change starts a new
+    one, and only the key blocks of those customers are rewritten. A repeated
+    delivery changes nothing. Returns the rows of the rewritten blocks.
     """
     per_file = _per_file_customers(delivery)
     touched = per_file.select("customer_id").distinct()
     candidates = per_file
     if history.exists():
-        current = history.read().filter("is_current").join(touched, "customer_id", "left_semi")
-        seeds = current.select(
-            *CUSTOMER_COLUMNS,
-            F.col("valid_from").alias("landed_at"),
-            F.lit("").alias("source_file"),
-            F.lit(True).alias("_seed"),
+        stored = history.rows_of(touched).select(
+            *CUSTOMER_COLUMNS, F.col("valid_from").alias("landed_at"), "source_file", F.lit(True).alias("_stored")
         )
-        candidates = seeds.unionByName(per_file.select(*seeds.columns))
-    return history.replace_keys(_versions(candidates), touched)
+        candidates = stored.unionByName(per_file.select(*stored.columns))
+    return history.replace_keys(_versions(candidates, "source_file"), touched)
 
 
 def product_price_changes(product_feed: DataFrame) -> DataFrame:

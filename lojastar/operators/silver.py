@@ -162,13 +162,23 @@ def dedup_sales(clean: DataFrame) -> DataFrame:
     return keep_latest_per_key(clean, "sale_id", SALE_COLUMNS[1:])
 
 
-def probe_parents(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+# attributes that reports show beside a sale, as (name in the report, parent column)
+CUSTOMER_ATTRIBUTES = (("customer_name", "name"), ("city", "city"), ("state", "state"))
+PRODUCT_ATTRIBUTES = (("product_name", "product_name"), ("category", "category"), ("brand", "brand"))
+STORE_ATTRIBUTES = (("store_name", "store_name"), ("region", "region"))
+PARENT_ATTRIBUTES = tuple(shown for shown, _ in (*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES, *STORE_ATTRIBUTES))
+
+
+def probe_parents(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, attributes: bool = False
+) -> DataFrame:
     """Left-join each foreign key to the keys of its valid parents.
 
     Adds ``_known_customer``, ``_known_product`` and ``_known_store``; a null
     marks a parent that is not known. ``_product_cost`` carries the known
-    product's current cost. Parent keys are unique after dedup, so
-    the row count is kept. Spark picks the join strategy from runtime sizes:
+    product's current cost and, with ``attributes``, :data:`PARENT_ATTRIBUTES`
+    ride along, so a report needs no second join. Parent keys are unique after
+    dedup, so the row count is kept. Spark picks the join strategy from runtime sizes:
     small parents are broadcast by adaptive execution, large ones are
     sort-merge joined with skewed keys (the walk-in customer, the online
     store) split across tasks.
@@ -177,20 +187,23 @@ def probe_parents(sales: DataFrame, customers: DataFrame, products: DataFrame, s
     def known(parent: DataFrame, key: str, alias: str, *extra) -> DataFrame:
         return parent.filter("valid").select(F.col(key).alias(alias), *extra)
 
+    def shown(columns) -> list[Column]:
+        return [F.col(column).alias(name) for name, column in columns] if attributes else []
+
     # the product's current cost rides along, so pricing the fact needs no second join
     cost = (F.col("cost") if "cost" in products.columns else F.lit(None)).cast("decimal(10,2)").alias("_product_cost")
     out = sales.join(
-        known(customers, "customer_id", "_known_customer"),
+        known(customers, "customer_id", "_known_customer", *shown(CUSTOMER_ATTRIBUTES)),
         F.col("customer_id") == F.col("_known_customer"),
         "left",
     )
     out = out.join(
-        known(products, "product_id", "_known_product", cost),
+        known(products, "product_id", "_known_product", cost, *shown(PRODUCT_ATTRIBUTES)),
         F.col("product_id") == F.col("_known_product"),
         "left",
     )
     out = out.join(
-        known(stores, "store_id", "_known_store"),
+        known(stores, "store_id", "_known_store", *shown(STORE_ATTRIBUTES)),
         F.col("store_id") == F.col("_known_store"),
         "left",
     )
@@ -241,6 +254,7 @@ def label_sales(
     stores: DataFrame,
     strict: bool = False,
     payment_methods: Sequence[str] = PAYMENT_METHODS,
+    attributes: bool = False,
 ) -> DataFrame:
     """Surviving sales with ``validation_error`` (null when valid).
 
@@ -249,7 +263,7 @@ def label_sales(
     payment method list are checked after the eleven base rules.
     """
     survivors = dedup_sales(clean_sales(feed))
-    return label_survivors(survivors, customers, products, stores, strict, payment_methods)
+    return label_survivors(survivors, customers, products, stores, strict, payment_methods, attributes)
 
 
 def label_survivors(
@@ -259,16 +273,18 @@ def label_survivors(
     stores: DataFrame,
     strict: bool = False,
     payment_methods: Sequence[str] = PAYMENT_METHODS,
+    attributes: bool = False,
 ) -> DataFrame:
     """Label already cleaned and deduplicated sales with their first failing rule.
 
     The result also carries ``_product_cost``, the cost of a known product,
-    for pricing the fact.
+    for pricing the fact, and with ``attributes`` also :data:`PARENT_ATTRIBUTES`.
     """
-    probed = probe_parents(survivors, customers, products, stores)
+    probed = probe_parents(survivors, customers, products, stores, attributes)
     rules = sale_rules() + (strict_sale_rules(payment_methods) if strict else [])
     return probed.select(
-        *SALE_COLUMNS, first_failure(rules).alias("validation_error"), *AUDIT_COLUMNS, "_product_cost"
+        *SALE_COLUMNS, first_failure(rules).alias("validation_error"), *AUDIT_COLUMNS, "_product_cost",
+        *(PARENT_ATTRIBUTES if attributes else ()),
     )
 
 
@@ -290,7 +306,9 @@ class Silver:
         """Labelled sales; the same frame is returned on every call, so a report
         that uses both the labels and the fact shares one plan subtree."""
         if strict not in self._sales:
-            self._sales[strict] = label_sales(self.feeds.sales, self.customers, self.products, self.stores, strict=strict)
+            self._sales[strict] = label_sales(
+                self.feeds.sales, self.customers, self.products, self.stores, strict=strict, attributes=True
+            )
         return self._sales[strict]
 
     def valid_sales(self) -> DataFrame:

@@ -177,18 +177,18 @@ def relational_rows(feeds: Feeds) -> dict[str, DataFrame]:
     )
     return {
         "customers": customers.select(
-            "customer_id", "name", "email", "city", "state", C.date_from_text(F.col("created_at")).cast("timestamp").alias("created_at")
+            "customer_id", "name", "email", "city", "state", C.registration_time(F.col("created_at")).alias("created_at")
         ),
         "products": products.select(
             "product_id", "product_name", "category", "brand",
             F.col("cost").cast(MONEY).alias("cost"), F.col("price").cast(MONEY).alias("price"),
-            C.date_from_text(F.col("created_at")).cast("timestamp").alias("created_at"),
+            C.registration_time(F.col("created_at")).alias("created_at"),
         ),
         "stores": stores.select("store_id", "store_name", "city", "state", "region"),
         "sales": sales.select(
             "sale_id", "customer_id", "product_id", "store_id", "quantity",
             F.col("unit_price").cast(MONEY).alias("unit_price"),
-            F.coalesce(F.col("discount").cast(MONEY), F.lit(0).cast(MONEY)).alias("discount"),
+            F.col("discount").cast(MONEY).alias("discount"),
             "payment_method",
             C.local_timestamp(F.col("sale_timestamp")).alias("sale_timestamp"),
         ),
@@ -216,11 +216,16 @@ def constrained_load(feeds: Feeds, write: Callable[[str, DataFrame], None]) -> D
 # --- insert if absent ---------------------------------------------------------------
 
 
+def absent_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the target lacks."""
+    existing = target.select(F.col(key).alias("_existing")).filter("_existing IS NOT NULL").distinct()
+    return rows.join(existing, F.col(key) == F.col("_existing"), "left_anti")
+
+
 def new_key_rows(target: DataFrame, incoming: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
     """Incoming rows whose non-null key the target lacks, the earliest landed per key."""
     first = keep_earliest_per_key(incoming.filter(F.col(key).isNotNull()), key, value_columns)
-    existing = target.select(F.col(key).alias("_existing")).filter("_existing IS NOT NULL").distinct()
-    return first.join(existing, F.col(key) == F.col("_existing"), "left_anti")
+    return absent_rows(target, first, key)
 
 
 def insert_new_keys(spark: SparkSession, target_path: str, incoming: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
