@@ -6,7 +6,8 @@ Parquet) and returns a DataFrame; no data rows are collected to the driver.
 Parameters that a report needs have defaults and can be passed by keyword.
 
 The silver and gold frames are rebuilt from the feeds inside each job, as a
-full refresh would. Jobs that build a table (the silver entities with their
+full refresh would. Reports on sales also take a :class:`Lakehouse` in place of
+the directory and then read the gold tables stored there. Jobs that build a table (the silver entities with their
 quarantines, the gold dimensions, fact and marts, the quality snapshot) also
 publish it below the session's warehouse root (``lojastar.warehouse.dir``,
 else ``spark.sql.warehouse.dir``) and return the table as written; pass
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from lojastar.operators import analytics as A
 from lojastar.operators import approx as X
+from lojastar.operators import customers as CU
 from lojastar.operators import gold as G
 from lojastar.operators import history as H
 from lojastar.operators import quality as Q
 from lojastar.operators import silver as S
+from lojastar.operators import stores as ST
 from lojastar.plans import refresh as R
-from lojastar.session import warehouse_root
+from lojastar.session import fresh_dir, warehouse_root
 from lojastar.sources import relational as REL
 from lojastar.sources.feeds import EXPECTED_SCHEMAS, FEED_NAMES, Feeds, read_feed
 from lojastar.sources.lake import Lakehouse, SchemaMismatch
@@ -39,11 +42,13 @@ def _silver(spark: SparkSession, feeds_dir: str) -> S.Silver:
     return S.Silver(Feeds.load(spark, feeds_dir))
 
 
-def _gold(spark: SparkSession, feeds_dir: str) -> G.Gold:
+def _gold(spark: SparkSession, feeds_dir: str | Lakehouse) -> G.Gold | G.StoredGold:
+    if isinstance(feeds_dir, Lakehouse):
+        return G.StoredGold(feeds_dir)
     return G.Gold(_silver(spark, feeds_dir))
 
 
-def _view(spark: SparkSession, feeds_dir: str, dimensions: Sequence[str] = A.ALL_DIMENSIONS) -> DataFrame:
+def _view(spark: SparkSession, feeds_dir: str | Lakehouse, dimensions: Sequence[str] = A.ALL_DIMENSIONS) -> DataFrame:
     return A.sales_view(_gold(spark, feeds_dir), dimensions)
 
 
@@ -250,6 +255,29 @@ def dashboard_slice(
     return A.dashboard_slice(_view(spark, feeds_dir, dims), first_date, last_date, regions, categories)
 
 
+def dashboard_report(
+    spark: SparkSession,
+    feeds_dir: str | Lakehouse,
+    first_date: str | None = None,
+    last_date: str | None = None,
+    regions: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """The whole dashboard, every panel under the same filters.
+
+    Given feeds, the layers are first written to a new warehouse below the
+    checkpoint root. All layers and the wide view can then be queried by name.
+    """
+    lake = feeds_dir
+    if not isinstance(lake, Lakehouse):
+        lake = Lakehouse(spark, fresh_dir(spark, "dashboard"))
+        bronze = {f: R.bronze_batch_load(spark, feeds_dir, lake, f"{lake.root}/_state", f) for f in FEED_NAMES}
+        R.refresh_from_bronze(lake, bronze, F.current_timestamp())
+    R.publish_tables(lake)
+    return A.dashboard_report(A.slice_view(spark.table("sales_analytics"), first_date, last_date, regions, categories), k)
+
+
 def revenue_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return A.revenue_trend(_view(spark, feeds_dir, ()))
 
@@ -342,6 +370,36 @@ def discount_depth_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame
     return A.discount_depth_by_category(_view(spark, feeds_dir, ("products",)))
 
 
+def store_revenue_vs_target(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Weekly revenue of each store against its target."""
+    return ST.revenue_vs_target(_gold(spark, feeds_dir).fact, read_feed(spark, feeds_dir, "store_target_feed"))
+
+
+def store_revenue_anomalies(spark: SparkSession, feeds_dir: str | Lakehouse, deviations: float = 3) -> DataFrame:
+    """Days on which a store's revenue is far from its own last four weeks."""
+    return ST.revenue_anomalies(_gold(spark, feeds_dir).fact, deviations)
+
+
+def sales_at_day_cost(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each sale's profit at the product cost valid on its day."""
+    return G.sales_at_day_cost(_gold(spark, feeds_dir).fact, read_feed(spark, feeds_dir, "product_cost_feed"))
+
+
+def customer_rfm_scores(spark: SparkSession, feeds_dir: str | Lakehouse, as_of: str | None = None) -> DataFrame:
+    """Recency, frequency and money scores of each buying customer."""
+    return CU.rfm_scores(_gold(spark, feeds_dir).fact, as_of)
+
+
+def also_bought_products(spark: SparkSession, feeds_dir: str | Lakehouse, k: int = 10) -> DataFrame:
+    """For each product, the products that most of its buyers also bought."""
+    return CU.also_bought(_gold(spark, feeds_dir).fact, k)
+
+
+def customer_identity_groups(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers registered under several ids, grouped into persons."""
+    return CU.identity_groups(_silver(spark, feeds_dir).customers.filter("valid"))
+
+
 # --- quality -----------------------------------------------------------------
 
 
@@ -493,14 +551,7 @@ def relational_load_constrained(spark: SparkSession, feeds_dir: str) -> DataFram
 
     Rows whose key a table already has are left out, so a repeated load adds nothing.
     """
-    lake = _lake(spark, feeds_dir)
-
-    def write(table: str, rows: DataFrame) -> None:
-        if lake.exists("relational", table):
-            rows = REL.absent_rows(lake.read("relational", table), rows, key=rows.columns[0])
-        lake.append(rows, "relational", table)
-
-    return REL.constrained_load(Feeds.load(spark, feeds_dir), write)
+    return REL.constrained_load(Feeds.load(spark, feeds_dir), REL.new_key_writer(_lake(spark, feeds_dir)))
 
 
 # --- history -----------------------------------------------------------------

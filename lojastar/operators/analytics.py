@@ -12,6 +12,7 @@ group, never the fact's rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,11 +62,12 @@ DIMENSION_COLUMNS = {
 def sales_view(gold, dimensions: Sequence[str] = ALL_DIMENSIONS) -> DataFrame:
     """Fact rows with date parts and the attributes of the chosen dimensions.
 
-    The attributes come from the join that checked each sale's parents, so
-    the view adds no join. Columns of other dimensions are left out.
+    Over freshly built gold the attributes come from the join that checked each
+    sale's parents; over stored gold only the chosen dimensions are joined.
+    Columns of other dimensions are left out.
     """
     left_out = {c for name, columns in DIMENSION_COLUMNS.items() if name not in dimensions for c in columns}
-    dated = gold.wide_fact.withColumns(
+    dated = gold.with_attributes(dimensions).withColumns(
         {
             "date": F.to_date("sale_timestamp"),
             "year": F.year("sale_timestamp"),
@@ -127,6 +129,45 @@ def dashboard_slice(view: DataFrame, first_date=None, last_date=None, regions=No
     return _kpis(slice_view(view, first_date, last_date, regions, categories))
 
 
+def dashboard_report(view: DataFrame, k: int = 10) -> DataFrame:
+    """Every dashboard panel over one (sliced) sales view, one row per group of a panel.
+
+    ``product`` and ``store`` keep the ``k`` groups of highest revenue. The share of
+    a group is taken from the ``kpi`` row by a window over the finished panel rows.
+    """
+    measures = [
+        F.count("sale_id").alias("sales"),
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        total(F.col("net_amount")).alias("revenue"),
+        total(F.col("profit")).alias("profit"),
+    ]
+
+    def panel(name: str, label: str | None = None, label2: str | None = None, top: int | None = None) -> DataFrame:
+        keys = [c for c in (label, label2) if c]
+        groups = (view.groupBy(*keys) if keys else view).agg(*measures)
+        if top is not None:
+            groups = groups.orderBy(F.col("revenue").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in keys]).limit(top)
+        labels = [(F.col(c) if c else F.lit(None)).cast("string").alias(alias) for c, alias in ((label, "label"), (label2, "label2"))]
+        return groups.select(F.lit(name).alias("panel"), *labels, "sales", "units_sold", "revenue", "profit")
+
+    panels = [
+        panel("kpi"),
+        panel("day", "date"),
+        panel("region", "region"),
+        panel("category", "category"),
+        panel("payment", "payment_method"),
+        panel("product", "product_name", "category", top=k),
+        panel("store", "store_name", "region", top=k),
+    ]
+    all_sales = F.max(F.when(F.col("panel") == "kpi", F.col("sales"))).over(Window.partitionBy())
+    return reduce(DataFrame.unionByName, panels).select(
+        "*",
+        pct_half_up(F.col("profit"), F.col("revenue")).alias("margin_pct"),
+        mean_half_up(F.col("revenue"), F.col("sales")).alias("average_ticket"),
+        pct_half_up(F.col("sales"), all_sales).alias("share_pct"),
+    )
+
+
 def revenue_trend(view: DataFrame) -> DataFrame:
     return (
         view.groupBy("date")

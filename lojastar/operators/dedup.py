@@ -27,7 +27,7 @@ def survivor_order(value_columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def keep_latest_per_key(df: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
+def keep_latest_per_key(df: DataFrame, key: str | Sequence[str], value_columns: Sequence[str]) -> DataFrame:
     """One row per ``key``: the latest landed, then smallest values, nulls last.
 
     ``df`` must carry ``landed_at`` and ``source_file``.

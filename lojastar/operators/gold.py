@@ -8,12 +8,23 @@ combined on the map side and costs one row per task in the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lojastar.functions.cleaning import date_key
+from lojastar.functions.cleaning import date_key, money
 from lojastar.functions.numeric import AMOUNT, mean_half_up, total
-from lojastar.operators.silver import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, STORE_COLUMNS
+from lojastar.operators.dedup import keep_latest_per_key
+from lojastar.operators.silver import (
+    CUSTOMER_ATTRIBUTES,
+    CUSTOMER_COLUMNS,
+    PRODUCT_ATTRIBUTES,
+    PRODUCT_COLUMNS,
+    STORE_ATTRIBUTES,
+    STORE_COLUMNS,
+)
+from lojastar.sources.lake import Lakehouse
 
 FACT_COLUMNS = (
     "sale_id",
@@ -99,6 +110,39 @@ def fact_sales(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
     return price_sales(valid_sales, products).select(*FACT_COLUMNS)
 
 
+def sales_at_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
+    """Each sale with the product cost valid on its day, beside the profit at the current cost.
+
+    Unusable costs (no product, no day, not above 0) are ignored. Each cost holds
+    until the product's next one, so the periods never overlap and the join on
+    product and period keeps one row per sale. Before the first cost both values are null.
+    """
+    costs = cost_feed.withColumn("day_cost", money(F.col("cost"))).where(
+        "product_id IS NOT NULL AND valid_from IS NOT NULL AND day_cost > 0"
+    )
+    current = keep_latest_per_key(costs, ["product_id", "valid_from"], ["day_cost"])
+    periods = current.select(
+        F.col("product_id").alias("_product"),
+        "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from")).alias("_until"),
+        "day_cost",
+    )
+    sales = fact.withColumn("sale_date", F.to_date("sale_timestamp"))
+    holds = (
+        (F.col("product_id") == F.col("_product"))
+        & (F.col("sale_date") >= F.col("valid_from"))
+        & (F.col("_until").isNull() | (F.col("sale_date") < F.col("_until")))
+    )
+    return sales.join(periods, holds, "left").select(
+        "sale_id",
+        "product_id",
+        "sale_date",
+        "day_cost",
+        (F.col("net_amount") - F.col("quantity") * F.col("day_cost")).cast(AMOUNT).alias("day_profit"),
+        F.col("profit").alias("current_profit"),
+    )
+
+
 def sales_daily(fact: DataFrame) -> DataFrame:
     """Per date_id: revenue, profit, units, distinct buying customers, average ticket."""
     g = fact.groupBy("date_id").agg(
@@ -162,6 +206,10 @@ class Gold:
         self.wide_fact = price_sales(self.valid_sales)
         self.fact = self.wide_fact.select(*FACT_COLUMNS)
 
+    def with_attributes(self, dimensions: Sequence[str]) -> DataFrame:
+        """The fact with at least the attributes of the named dimensions."""
+        return self.wide_fact
+
     def dim_customers(self) -> DataFrame:
         return dim_customers(self.silver.customers)
 
@@ -173,3 +221,35 @@ class Gold:
 
     def dim_date(self) -> DataFrame:
         return dim_date(self.valid_sales)
+
+
+class StoredGold:
+    """The star schema as an earlier refresh wrote it, for reports that need no rebuild."""
+
+    ATTRIBUTES = {
+        "customers": ("customer_id", CUSTOMER_ATTRIBUTES),
+        "products": ("product_id", PRODUCT_ATTRIBUTES),
+        "stores": ("store_id", STORE_ATTRIBUTES),
+    }
+
+    def __init__(self, lake: Lakehouse):
+        self.lake = lake
+        self.fact = lake.read("gold", "fact_sales")
+
+    def with_attributes(self, dimensions: Sequence[str]) -> DataFrame:
+        """The fact joined to the named dimensions only; every sale has its parents."""
+        out = self.fact
+        for name in dimensions:
+            key, attributes = self.ATTRIBUTES[name]
+            shown = [F.col(column).alias(alias) for alias, column in attributes]
+            out = out.join(self.lake.read("gold", f"dim_{name}").select(key, *shown), key, "left")
+        return out
+
+    def dim_customers(self) -> DataFrame:
+        return self.lake.read("gold", "dim_customers")
+
+    def dim_products(self) -> DataFrame:
+        return self.lake.read("gold", "dim_products")
+
+    def dim_stores(self) -> DataFrame:
+        return self.lake.read("gold", "dim_stores")

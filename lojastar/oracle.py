@@ -649,6 +649,120 @@ RELATIONAL_LOAD_CONSTRAINED = (
 )
 
 # Query name -> reference SQL.
+# the value of a double in cents, rounded half up as decimal text would be
+CENTS = "CASE WHEN NOT isnan({c}) THEN try_cast(CAST({c} AS VARCHAR) AS DECIMAL(18,2)) END"
+
+STORE_REVENUE_VS_TARGET = _q(
+    f""", revenue AS (
+  SELECT store_id, CAST(isoyear(sale_timestamp) AS INTEGER) AS iso_year, CAST(week(sale_timestamp) AS INTEGER) AS iso_week,
+         sum(net_amount) AS revenue FROM fact GROUP BY ALL
+), planned AS (
+  SELECT *, {CENTS.format(c='target_revenue')} AS target FROM store_target_feed
+), targets AS (
+  SELECT store_id, iso_year, iso_week, target FROM planned
+  WHERE store_id IS NOT NULL AND iso_year IS NOT NULL AND iso_week IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, iso_year, iso_week ORDER BY landed_at DESC, target NULLS LAST) = 1
+), weeks AS (
+  SELECT store_id, iso_year, iso_week, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue, target
+  FROM revenue FULL JOIN targets USING (store_id, iso_year, iso_week)
+)
+SELECT *, revenue - target AS gap, {pct('revenue', 'target')} AS attainment_pct FROM weeks"""
+)
+
+SALES_AT_DAY_COST = _q(
+    f""", costs AS (
+  SELECT *, {CENTS.format(c='cost')} AS day_cost FROM product_cost_feed
+), held AS (
+  SELECT product_id, valid_from, day_cost FROM costs WHERE product_id IS NOT NULL AND valid_from IS NOT NULL AND day_cost > 0
+  QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY landed_at DESC, day_cost) = 1
+)
+SELECT f.sale_id, f.product_id, CAST(f.sale_timestamp AS DATE) AS sale_date, h.day_cost,
+       f.net_amount - f.quantity * h.day_cost AS day_profit, f.profit AS current_profit
+FROM fact f ASOF LEFT JOIN held h ON f.product_id = h.product_id AND CAST(f.sale_timestamp AS DATE) >= h.valid_from"""
+)
+
+CUSTOMER_RFM_SCORES = _q(
+    """, buyers AS (
+  SELECT customer_id, CAST(max(CAST(sale_timestamp AS DATE)) AS DATE) AS last_sale, count(*) AS frequency, sum(net_amount) AS monetary
+  FROM fact GROUP BY ALL
+), measured AS (
+  SELECT *, CAST(max(last_sale) OVER () - last_sale AS INTEGER) AS recency_days, count(*) OVER () AS n FROM buyers
+)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // n AS INTEGER) AS monetary_score
+FROM measured"""
+)
+
+ALSO_BOUGHT_PRODUCTS = _q(
+    f""", bought AS (
+  SELECT DISTINCT customer_id, product_id FROM fact WHERE customer_id <> 1
+), buyers AS (
+  SELECT product_id, count(*) AS buyers FROM bought GROUP BY ALL
+), shared AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_buyers DESC, other_product_id) AS position FROM shared
+)
+SELECT product_id, position, other_product_id, shared_buyers, buyers, {pct('shared_buyers', 'buyers')} AS share_pct
+FROM ranked JOIN buyers USING (product_id) WHERE position <= 10"""
+)
+
+STORE_REVENUE_ANOMALIES = _q(
+    f""", daily AS (
+  SELECT store_id, CAST(sale_timestamp AS DATE) AS date, sum(net_amount) AS revenue FROM fact GROUP BY ALL
+), days AS (
+  SELECT store_id, CAST(unnest(generate_series(min(date), (SELECT max(date) FROM daily), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM daily GROUP BY store_id
+), filled AS (
+  SELECT store_id, date, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue FROM days LEFT JOIN daily USING (store_id, date)
+), cents AS (
+  SELECT *, CAST(revenue * 100 AS HUGEINT) AS x FROM filled
+), baseline AS (
+  SELECT now.store_id, now.date, now.revenue, now.x, count(*) AS n, sum(old.revenue) AS total, CAST(sum(old.x) AS HUGEINT) AS s,
+         CAST(sum(old.x * old.x) AS HUGEINT) AS q
+  FROM cents now LEFT JOIN cents old ON old.store_id = now.store_id AND old.date BETWEEN now.date - 28 AND now.date - 1
+  GROUP BY ALL
+)
+SELECT store_id, date, revenue, CASE WHEN n = 28 AND s IS NOT NULL THEN {half_up('total', '28')} END AS expected,
+       coalesce(n = 28 AND (28 * x - s) * (28 * x - s) > 9 * (28 * q - s * s), false) AS anomaly
+FROM baseline"""
+)
+
+_PANEL = f"""count(sale_id) AS sales, CAST(sum(quantity) AS BIGINT) AS units_sold, {msum('net_amount')} AS revenue, {msum('profit')} AS profit"""
+
+DASHBOARD_REPORT = _q(
+    f""", panels AS (
+  SELECT 'kpi' AS panel, NULL AS label, NULL AS label2, {_PANEL} FROM sales_view
+  UNION ALL SELECT 'day', CAST(date AS VARCHAR), NULL, {_PANEL} FROM sales_view GROUP BY date
+  UNION ALL SELECT 'region', region, NULL, {_PANEL} FROM sales_view GROUP BY region
+  UNION ALL SELECT 'category', category, NULL, {_PANEL} FROM sales_view GROUP BY category
+  UNION ALL SELECT 'payment', payment_method, NULL, {_PANEL} FROM sales_view GROUP BY payment_method
+  UNION ALL (SELECT 'product', product_name, category, {_PANEL} FROM sales_view GROUP BY product_name, category
+             ORDER BY revenue DESC, product_name NULLS LAST, category NULLS LAST LIMIT 10)
+  UNION ALL (SELECT 'store', store_name, region, {_PANEL} FROM sales_view GROUP BY store_name, region
+             ORDER BY revenue DESC, store_name NULLS LAST, region NULLS LAST LIMIT 10)
+)
+SELECT *, {pct('profit', 'revenue')} AS margin_pct, {half_up('revenue', 'sales')} AS average_ticket,
+       {pct('sales', "(SELECT sales FROM panels WHERE panel = 'kpi')")} AS share_pct
+FROM panels"""
+)
+
+CUSTOMER_IDENTITY_GROUPS = LAYERS.replace("WITH\n", "WITH RECURSIVE\n", 1) + """, people AS (
+  SELECT customer_id AS id, lower(email) AS email, lower(name) AS name, lower(city) AS city FROM c_silver WHERE valid
+), links AS (
+  SELECT a.id AS a, b.id AS b FROM people a JOIN people b ON a.email = b.email AND contains(a.email, '@')
+  UNION SELECT a.id, b.id FROM people a JOIN people b ON a.name = b.name AND a.city = b.city AND a.name <> '' AND a.city <> ''
+  UNION SELECT id, id FROM people
+), reached AS (
+  SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+), persons AS (
+  SELECT a AS customer_id, min(b) AS person_id FROM reached GROUP BY a
+)
+SELECT customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS ids FROM persons"""
+
 ORACLE_SQL: dict[str, str] = {
     "bronze_feed_counts": BRONZE_FEED_COUNTS,
     "silver_customers": SILVER_CUSTOMERS,
@@ -712,4 +826,11 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_rejection_trend": MONTHLY_REJECTION_TREND,
     "column_completeness": COLUMN_COMPLETENESS,
     "relational_load_constrained": RELATIONAL_LOAD_CONSTRAINED,
+    "store_revenue_vs_target": STORE_REVENUE_VS_TARGET,
+    "store_revenue_anomalies": STORE_REVENUE_ANOMALIES,
+    "sales_at_day_cost": SALES_AT_DAY_COST,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "also_bought_products": ALSO_BOUGHT_PRODUCTS,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
+    "dashboard_report": DASHBOARD_REPORT,
 }

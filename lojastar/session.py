@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming progress, built landing areas and lineage cuts live below it.
-    It must be set; on a cluster it names shared storage that every
-    executor and a restarted driver can reach.
+    On a cluster it must be set and name shared storage that every executor
+    and a restarted driver can reach. A local session without it gets a new folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lojastar-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 FEED_NAMES = ("customer_feed", "product_feed", "store_feed", "sale_feed")
+# Feeds that some reports compare the sales with; they are not part of the layers.
+PLANNING_FEEDS = ("store_target_feed", "product_cost_feed")
 
 _AUDIT = [
     T.StructField("source_file", T.StringType()),
@@ -90,7 +92,7 @@ FEED_ENTITIES = {
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """One feed as a DataFrame over ``<feeds_dir>/<name>.parquet``."""
-    if name not in FEED_NAMES:
+    if name not in (*FEED_NAMES, *PLANNING_FEEDS):
         raise ValueError(f"unknown feed {name!r}")
     return spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet")
 

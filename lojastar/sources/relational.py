@@ -22,6 +22,7 @@ from lojastar.functions import cleaning as C
 from lojastar.functions.numeric import MONEY
 from lojastar.operators.dedup import keep_earliest_per_key
 from lojastar.sources.feeds import Feeds
+from lojastar.sources.lake import Lakehouse
 
 # --- constraints ---------------------------------------------------------------
 
@@ -222,6 +223,18 @@ def absent_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(existing, F.col(key) == F.col("_existing"), "left_anti")
 
 
+def new_key_writer(lake: Lakehouse, **marks: int) -> Callable[[str, DataFrame], None]:
+    """A writer for :func:`constrained_load` that adds only rows whose key the stored
+    table lacks, so a repeated load adds nothing. ``marks`` become constant columns of the rows added."""
+
+    def write(table: str, rows: DataFrame) -> None:
+        if lake.exists("relational", table):
+            rows = absent_rows(lake.read("relational", table), rows, key=rows.columns[0])
+        lake.append(rows.withColumns({name: F.lit(value) for name, value in marks.items()}), "relational", table)
+
+    return write
+
+
 def new_key_rows(target: DataFrame, incoming: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
     """Incoming rows whose non-null key the target lacks, the earliest landed per key."""
     first = keep_earliest_per_key(incoming.filter(F.col(key).isNotNull()), key, value_columns)

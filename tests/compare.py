@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-FEEDS = ("customer_feed", "product_feed", "store_feed", "sale_feed")
+FEEDS = ("customer_feed", "product_feed", "store_feed", "sale_feed", "store_target_feed", "product_cost_feed")
 
 
 def duck_rows(feeds_dir: str, sql: str):
