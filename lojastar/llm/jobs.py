@@ -21,8 +21,8 @@ from lojastar.llm import (
     toxicity,
     webpage,
 )
-from lojastar.llm.components import durable
 from lojastar.llm.text import document_key, word_count
+from lojastar.operators.components import durable
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

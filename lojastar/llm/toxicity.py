@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lojastar.llm.characters import character_batches, letter_tables, runs
-from lojastar.llm.components import durable
 from lojastar.llm.samples import SAMPLE_ROWS, held_out, labelled_documents
+from lojastar.operators.components import durable
 
 FOLDS, LEFT_OUT = 4, 2
 FLAG = 0.3
