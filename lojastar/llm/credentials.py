@@ -28,7 +28,7 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|(&#?[0-9A-Za-z]+;)")
+ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u(?:([0-9A-Fa-f]{4})|\{([0-9A-Fa-f]+)\})|\\x([0-9A-Fa-f]{2})|(&#?[0-9A-Za-z]+;)")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # a layer larger than this is scanned up to here and counted as cut
 MAX_LAYER = 64 << 20
@@ -57,9 +57,9 @@ def _unescape(m: re.Match) -> str:
             return bytes.fromhex(m[1].replace("%", "")).decode()
         except UnicodeDecodeError:
             return m[0]
-    if m[4]:
-        return html.unescape(m[4])
-    number = int(m[2] or m[3], 16)
+    if m[5]:
+        return html.unescape(m[5])
+    number = int(m[2] or m[3] or m[4], 16)
     return chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else m[0]
 
 
