@@ -16,6 +16,7 @@ import html
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u(?:([0-9A-Fa-f]{4})|\{([0-9A-Fa-f]+)\})|\\x([0-9A-Fa-f]{2})|(&#?[0-9A-Za-z]+;)")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LINE_END = re.compile(r"[ \t]*\r?\n[ \t>]*")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?=[ \t]*(?:\r?\n|\Z))")
 # a layer larger than this is scanned up to here and counted as cut
 MAX_LAYER = 64 << 20
 
@@ -101,10 +104,39 @@ def _inflate(data: bytes) -> tuple[bytes, bool]:
     return data, False
 
 
+def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, base64)`` of the stretches that go on over lines of equal width.
+
+    The text before the first line's end and a shorter last line may belong to a stretch or
+    not, so it is given with and without them.
+    """
+    done = 0
+    for m in BASE64.finditer(text):
+        if m.start() < done or not LINE_END.match(text, m.end()):
+            continue
+        lines, width = [m], 0
+        begins = not text[text.rfind("\n", 0, m.start()) + 1 : m.start()].strip(" \t>")
+        while not lines[-1][0].endswith("=") and (gap := LINE_END.match(text, lines[-1].end())):
+            line = BASE64_LINE.match(text, gap.end())
+            width = width or len(m[0] if begins or not line else line[0])
+            if not line or len(line[0]) > width:
+                break
+            lines.append(line)
+            if len(line[0]) < width:
+                break
+        short = len(lines) > 1 and len(lines[-1][0]) < width
+        done = lines[-2 if short else -1].end()  # a shorter line may begin the next stretch
+        for first in range(1 if begins else 2):
+            for last in range(len(lines), len(lines) - 1 - short, -1):
+                if last - first > 1:
+                    yield lines[first].start(), lines[last - 1].end(), "".join(line[0] for line in lines[first:last])
+
+
 def _base64_layers(text: str, place: Place) -> Iterator[tuple[str, Place, bool]]:
     """The text inside each base64 stretch, unpacked if it is compressed."""
-    for m in BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    single = ((m.start(), m.end(), m[0]) for m in BASE64.finditer(text))
+    for start, end, run in chain(single, _wrapped_base64(text)):
+        run = run.rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
             continue
         try:
@@ -113,7 +145,7 @@ def _base64_layers(text: str, place: Place) -> Iterator[tuple[str, Place, bool]]
         except (binascii.Error, UnicodeDecodeError):
             continue
         if layer and sum(c.isprintable() or c.isspace() for c in layer) == len(layer):
-            yield layer, lambda a, b, s=m.start(), e=m.end(): place(s, e), cut
+            yield layer, lambda a, b, s=start, e=end: place(s, e), cut
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span], int]:
