@@ -29,6 +29,7 @@ MARKING_WORDS, COMMON_WORDS = 10_000, 30_000
 LEAST_COVER = 0.05  # of what the first landmark covers
 MIXED = 0.05  # a landmark is at most so frequent in clean documents, compared with toxic ones
 REACH = 3  # letters of a pair lie at most so far apart in a word
+EDGE = 1  # stands before and after words that are compared with a landmark of under four letters
 PIECE = 32  # longer words are read in overlapping pieces of this length
 POWER = 2  # of the kernel; keeps resemblances far from 1 small
 PENALTY = 1.0
@@ -54,6 +55,14 @@ def subsequence_kernel(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (match * partial).sum(axis=(0, 1), dtype=np.float64)
 
 
+def framed(words: np.ndarray) -> np.ndarray:
+    """``words`` with an edge before and after their letters, so that short ones have runs, too."""
+    wider = np.pad(words, ((0, 0), (1, 1)))
+    wider[:, 0] = EDGE
+    wider[np.arange(len(words)), 1 + (words != 0).sum(axis=1)] = EDGE
+    return wider
+
+
 def _bit(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One of 128 bits for a pair of characters."""
     return ((first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(57)
@@ -67,10 +76,13 @@ class Landmarks:
         self.codes = np.zeros((len(parts), LONGEST), np.uint32)
         for row, part in enumerate(parts):
             self.codes[row, : len(part)] = [ord(c) for c in part]
+        letters = self.codes.copy()
+        self.short = np.array([len(part) < ORDER for part in parts], bool)
+        self.codes[self.short] = framed(letters[self.short])[:, :LONGEST]
         self.own = subsequence_kernel(self.codes, self.codes) if parts else np.zeros(0)
         self.bits = np.zeros((len(parts), 2), np.uint64)
         for row, part in enumerate(parts):
-            for bit in _bit(self.codes[row, : len(part) - 1], self.codes[row, 1 : len(part)]).tolist():
+            for bit in _bit(letters[row, : len(part) - 1], letters[row, 1 : len(part)]).tolist():
                 self.bits[row, bit >> 6] |= np.uint64(1 << (bit & 63))
         self.needed = np.ceil(np.bitwise_count(self.bits).sum(axis=1) * 0.75)
         if parts:
@@ -129,6 +141,8 @@ class Landmarks:
                 reach = at[some, None] + np.arange(min(PIECE, int((last[word[some]] - at[some]).max())))
                 text = np.where(reach < last[word[some], None], shown[np.minimum(reach, len(shown) - 1)], 0)
                 text = np.take_along_axis(text, np.argsort(text == 0, axis=1, kind="stable"), axis=1)  # letters only
+                if (short := self.short[mark[some]]).any():
+                    text = np.where(short[:, None], framed(text), np.pad(text, ((0, 0), (0, 2))))
                 kernel[some] = subsequence_kernel(text, self.codes[mark[some]]) / self.own[mark[some]]
             where, row = np.unique(sentence[first[word]], return_inverse=True)
             found = np.zeros((len(where), len(self.parts)))
@@ -138,28 +152,29 @@ class Landmarks:
             yield len(starts), place, found
 
 
+def word_parts(word: str) -> set[str]:
+    """The parts of a word that can be landmarks; a shorter word is one as a whole."""
+    sizes = range(min(ORDER, len(word)), min(LONGEST, len(word)) + 1)
+    return {word[a : a + size] for size in sizes for a in range(len(word) - size + 1)}
+
+
 def marking_parts(toxic: dict[str, int], clean: dict[str, int], share: float, refused: set[str]) -> list[str]:
-    """Word parts of four letters or more that mark toxic documents.
+    """Word parts of four letters or more, and whole shorter words, that mark toxic documents.
 
     ``toxic`` has the words that do, with their numbers of toxic documents, ``clean`` the
     words of clean documents likewise; ``share`` is the ratio of toxic to clean
     documents. The part that covers most comes first, then the one that covers most of
     the words left, and so on. Parts in ``refused`` are not chosen.
     """
-
-    def parts(word: str) -> set[str]:
-        sizes = range(min(4, len(word)), min(LONGEST, len(word)) + 1)
-        return {word[a : a + size] for size in sizes for a in range(len(word) - size + 1)}
-
     usual: dict[str, int] = defaultdict(int)
     for word, n in clean.items():
-        for part in parts(word):
+        for part in word_parts(word):
             usual[part] += n
     left, chosen, least = dict(toxic), [], 4.0
     while left and len(chosen) < LANDMARKS:
         cover: dict[str, int] = defaultdict(int)
         for word, n in left.items():
-            for part in parts(word):
+            for part in word_parts(word):
                 cover[part] += n
         rated = {p: n * len(p) for p, n in cover.items() if usual[p] * share < MIXED * n and n >= least and p not in refused}
         if not rated:
@@ -167,7 +182,7 @@ def marking_parts(toxic: dict[str, int], clean: dict[str, int], share: float, re
         best = max(rated, key=lambda p: (rated[p], p))
         chosen.append(best)
         least = max(least, LEAST_COVER * cover[chosen[0]]) if len(chosen) == 1 else least
-        left = {w: n for w, n in left.items() if best not in w}
+        left = {w: n for w, n in left.items() if best not in word_parts(w)}
     return chosen
 
 
@@ -220,7 +235,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
         parts = marking_parts(marking, usual, share, refused)
         if not parts:
             break
-        holds = [F.contains("lowered", F.lit(part)).cast("int") for part in parts]
+        holds = [
+            (F.contains("lowered", F.lit(part)) if len(part) >= ORDER else F.rlike("lowered", F.lit(rf"(?<!\p{{L}}){part}(?!\p{{L}})"))).cast("int")
+            for part in parts
+        ]
         sums = [F.sum(h * F.col("label")) for h in holds] + [F.sum(h * (1 - F.col("label"))) for h in holds]
         seen = sample.agg(*[s.alias(str(k)) for k, s in enumerate(sums)]).first()
         mixed = {p for k, p in enumerate(parts) if seen[len(parts) + k] * share >= MIXED * seen[k]}
