@@ -7,7 +7,7 @@ estimate of the cosine with a known spread. Pairs whose upper bound stays below
 threshold are dismissed; the others are computed exactly in double precision.
 
 Pairs are looked for where some bits of the codes agree: each of several tables
-takes other bits, and their number follows from the number of vectors, so that a pair
+takes other bits, from further rotations where one has too few, and their number follows from the number of vectors, so that a pair
 at the threshold shares a bucket in some table with 99.5 % chance.
 """
 
@@ -34,18 +34,24 @@ ROWS_PER_GROUP = 20_000
 BLOCK = 1024
 
 
-def rotation(size: int) -> np.ndarray:
+def rotation(size: int, number: int = 0) -> np.ndarray:
     """Turns vectors of ``size`` components into at least :data:`CODE_BITS` coordinates."""
     width = max(CODE_BITS, size)
-    turn, _ = np.linalg.qr(np.random.default_rng(SEED).standard_normal((width, width)))
+    turn, _ = np.linalg.qr(np.random.default_rng(SEED + number).standard_normal((width, width)))
     return turn[:, :size].T.copy()
 
 
+def bucket_turns(size: int, bits: int, tables: int) -> np.ndarray:
+    """As many rotations side by side as the bits of all tables need; the first is :func:`rotation`."""
+    width = max(CODE_BITS, size)
+    return np.hstack([rotation(size, number) for number in range(ceil(bits * tables / width))])
+
+
 def table_plan(vectors: int, threshold: float) -> tuple[int, int]:
     """Bits per bucket and number of tables for so many vectors."""
     bits = min(24, max(2, ceil(log2(max(1, vectors) / BUCKET_ROWS))))
     agree = (1 - acos(threshold) / pi) ** bits
-    return bits, min(CODE_BITS // bits, ceil(log(MISS) / log(1 - agree)))
+    return bits, ceil(log(MISS) / log(1 - agree))
 
 
 def buckets(turned: np.ndarray, bits: int, tables: int) -> np.ndarray:
@@ -112,7 +118,9 @@ def vector_links(vectors: DataFrame, threshold: float) -> DataFrame:
         turns: dict[int, np.ndarray] = {}
         for batch in batches:
             for size, rows in batch.groupby(batch["vector"].map(len)):
-                turn = turns.setdefault(size, rotation(size))
+                if size not in turns:
+                    turns[size] = bucket_turns(size, bits, tables)
+                turn = turns[size]
                 keys = buckets(unit(np.stack(rows["vector"]).astype(float)) @ turn, bits, tables)
                 yield rows.assign(size=size, buckets=list(keys))
 
@@ -129,10 +137,12 @@ def vector_links(vectors: DataFrame, threshold: float) -> DataFrame:
         for (size, table, _, first, second), group in rows.groupby([*keys, "first", "second"]):
             if len(group) < 2:
                 continue
-            turn = turns.setdefault(size, rotation(size))
+            if size not in turns:
+                turns[size] = bucket_turns(size, bits, tables)
+            turn = turns[size]
             exact = unit(np.stack(group["vector"]))
             node = group["node"].to_numpy()
-            bucket = Bucket(exact, turn, buckets(exact @ turn, bits, tables), table, group["copies"].to_numpy(), threshold)
+            bucket = Bucket(exact, turn[:, : max(CODE_BITS, size)], buckets(exact @ turn, bits, tables), table, group["copies"].to_numpy(), threshold)
             everyone = np.arange(len(group))
             here = (group["part"] == first).to_numpy()
             bucket.compare(everyone[here], everyone[~here]) if first != second else bucket.compare(everyone, everyone)
