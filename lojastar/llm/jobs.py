@@ -13,6 +13,7 @@ from lojastar.llm import (
     credentials,
     decontaminate,
     embeddings,
+    infill,
     language,
     mixing,
     passages,
@@ -102,3 +103,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share passages of 50 words or more, with the first one."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-middle training, with digests of
+    the rearranged text and of the text rebuilt from it."""
+    docs = table(spark, folder, "documents").select("doc_id", infill.fill_in_middle(F.col("text"), F.col("doc_id")).alias("cut"))
+    return docs.select(
+        "doc_id",
+        F.col("cut.units").alias("n"),
+        "cut.form",
+        "cut.prefix_chars",
+        "cut.middle_chars",
+        F.sha2("cut.output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("cut.output"), F.col("cut.form")), 256).alias("restored_sha256"),
+    )
