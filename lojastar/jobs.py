@@ -17,6 +17,7 @@ all layers from landing files in one run.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -56,9 +57,14 @@ def _view(spark: SparkSession, feeds_dir: str | Lakehouse, dimensions: Sequence[
 
 
 def _lake(spark: SparkSession, feeds_dir: str) -> Lakehouse:
-    """The layered tables of one feed directory, below the session's warehouse root."""
-    name = feeds_dir.rstrip("/").split("/")[-1] or "feeds"
-    return Lakehouse(spark, f"{warehouse_root(spark)}/{name}")
+    """The layered tables of one feed directory, below the session's warehouse root.
+
+    Their folder is named ``lojastar.warehouse.name`` if that is set, else after the last part of the
+    feeds' path and a checksum of the whole, so that equally named folders keep apart.
+    """
+    path = feeds_dir.rstrip("/")
+    default = f"{path.split('/')[-1] or 'feeds'}-{zlib.crc32(path.encode()):08x}"
+    return Lakehouse(spark, f"{warehouse_root(spark)}/{spark.conf.get('lojastar.warehouse.name', default)}")
 
 
 def bronze_batch_load(spark: SparkSession, feeds_dir: str, feed: str = "sale_feed") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lojastar.functions.cleaning import local_timestamp
-from lojastar.functions.numeric import pct_half_up
+from lojastar.functions.numeric import TOTAL, pct_half_up
 
 # --- combinators -----------------------------------------------------------
 
@@ -388,3 +388,24 @@ def key_range(df: DataFrame, key: str, lo, hi) -> DataFrame:
 def key_lookup(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose key equals one value."""
     return df.filter(F.col(key) == F.lit(value))
+
+
+# the money column of each gold table that has one
+REVENUE_COLUMNS = {
+    "fact_sales": "net_amount",
+    "sales_daily": "revenue",
+    "product_performance": "revenue",
+    "store_performance": "revenue",
+    "customer_360": "total_spent",
+}
+
+
+def gold_census(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and revenue of gold tables, by name; dimensions have no revenue."""
+    counts = []
+    for name, rows in tables.items():
+        money = REVENUE_COLUMNS.get(name)
+        revenue = F.lit(None) if money is None else F.coalesce(F.sum(money), F.lit(0))
+        figures = rows.agg(F.count(F.lit(1)).alias("row_count"), revenue.cast(TOTAL).alias("revenue"))
+        counts.append(figures.select(F.lit(f"gold_{name}").alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)

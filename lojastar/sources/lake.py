@@ -2,9 +2,13 @@
 
 A :class:`Lakehouse` names one Parquet table per (layer, name) below a root
 path, which on a cluster is shared storage. Writes replace a table (a full
-refresh), append to it, or create it empty when absent. A Parquet overwrite is
-not atomic and there is no cross-table transaction: one writer per table is
-assumed, and rerunning a job repairs a table left half-written by a crash.
+refresh), append to it, or create it empty when absent.
+
+A table has two sides, the folders ``a`` and ``b``. A replacement goes to the side that nobody
+reads, and only when it is complete does an empty file, named by the number of the
+replacement, make it the current one. So a write that breaks off leaves the old rows
+readable, and the next one clears away what it left. Frames read before a replacement
+stay valid until the one after it. One writer per table is assumed; there is no transaction over several tables.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold", "monitoring", "relational")
+SIDES = ("a", "b")
+REPLACEMENTS = "_replacements"
 
 
 class SchemaMismatch(ValueError):
@@ -32,9 +38,22 @@ class Lakehouse:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.root}/{layer}/{name}"
 
+    def _replacements(self, layer: str, name: str) -> int:
+        """How often a table was replaced; 0 if its files lie directly in its folder."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{REPLACEMENTS}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return 0
+        return max((int(done.getPath().getName()) for done in files.listStatus(folder)), default=0)
+
+    def current_path(self, layer: str, name: str) -> str:
+        """The folder with a table's rows as of now."""
+        number = self._replacements(layer, name)
+        return f"{self.path(layer, name)}/{SIDES[number % 2]}" if number else self.path(layer, name)
+
     def exists(self, layer: str, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.spark.read.parquet(self.current_path(layer, name)).schema
             return True
         except AnalysisException:
             return False
@@ -43,7 +62,7 @@ class Lakehouse:
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(layer, name))
+        return reader.parquet(self.current_path(layer, name))
 
     def overwrite(
         self, df: DataFrame, layer: str, name: str, required: Iterable[str] = (), keep_schema: bool = False
@@ -52,7 +71,7 @@ class Lakehouse:
 
         With ``keep_schema`` an existing table's columns and types must all be
         present in ``df`` with the same types (extra columns are refused too);
-        without it the new rows replace the schema as well.
+        without it the new rows replace the schema as well. ``df`` may read the table itself.
         """
         missing = [c for c in required if c not in df.columns]
         if missing:
@@ -62,21 +81,25 @@ class Lakehouse:
             offered = {f.name: f.dataType for f in df.schema.fields}
             if current != offered:
                 raise SchemaMismatch(f"{layer}.{name} has schema {current}, rows have {offered}")
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        number = self._replacements(layer, name) + 1
+        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{SIDES[number % 2]}")
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{REPLACEMENTS}/{number}")
+        done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()
         return self.read(layer, name)
 
     def create_if_absent(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """An empty typed table unless one exists; an existing table is kept."""
         if not self.exists(layer, name):
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
+            return self.overwrite(self.spark.createDataFrame([], schema), layer, name)
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows, matched to the existing table's columns by name and order."""
-        if self.exists(layer, name):
-            target = self.read(layer, name)
-            df = df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
-        df.write.mode("append").parquet(self.path(layer, name))
+        if not self.exists(layer, name):
+            return self.overwrite(df, layer, name)
+        target = self.read(layer, name)
+        df = df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
+        df.write.mode("append").parquet(self.current_path(layer, name))
         return self.read(layer, name)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -12,7 +13,7 @@ FEEDS = ("customer_feed", "product_feed", "store_feed", "sale_feed", "store_targ
 def duck_rows(feeds_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
+    for name in filter(lambda name: os.path.exists(f"{feeds_dir}/{name}.parquet"), FEEDS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{feeds_dir}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

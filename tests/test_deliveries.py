@@ -4,6 +4,7 @@ All rows are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -133,7 +134,7 @@ def test_a_second_relational_load_adds_nothing(spark, work):
         frame.write.parquet(f"{folder}/{name}.parquet")
     for _ in range(2):
         assert jobs.relational_load_constrained(spark, folder).isEmpty()
-    lake = Lakehouse(spark, f"{warehouse_root(spark)}/{os.path.basename(folder)}")
+    lake = Lakehouse(spark, glob.glob(f"{warehouse_root(spark).removeprefix('file:')}/{os.path.basename(folder)}-*")[0])
     tables = {name: lake.read("relational", name).collect() for name in ("customers", "products", "stores", "sales")}
     assert {name: len(rows) for name, rows in tables.items()} == dict.fromkeys(tables, 1)
     assert tables["customers"][0].created_at == dt.datetime(2025, 1, 1, 10, 20, 30)
