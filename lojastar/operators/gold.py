@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lojastar.functions.cleaning import date_key, money
@@ -143,57 +143,48 @@ def sales_at_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
     )
 
 
+def sale_sums(*names: str) -> list[Column]:
+    """Sums of sales by name; all of them add up over parts of the fact."""
+    sums = {
+        "revenue": total(F.col("net_amount")),
+        "profit": total(F.col("profit")),
+        "units_sold": F.sum("quantity").cast("bigint"),
+        "orders": F.count("sale_id"),
+        "tickets": F.count("net_amount"),
+    }
+    return [sums[name].alias(name) for name in names]
+
+
+def daily_mart(sums: DataFrame) -> DataFrame:
+    """The daily mart from the sums and distinct customers of each date_id."""
+    average = mean_half_up(F.col("revenue"), F.col("tickets")).alias("average_ticket")
+    return sums.select("date_id", "revenue", "profit", "units_sold", "customers", average)
+
+
+def customer_mart(sums: DataFrame) -> DataFrame:
+    """The customer mart from the sums and the last purchase of each customer."""
+    average = mean_half_up(F.col("revenue"), F.col("tickets")).alias("average_ticket")
+    renamed = [F.col("orders").alias("total_orders"), F.col("revenue").alias("total_spent")]
+    return sums.select("customer_id", *renamed, average, "last_purchase")
+
+
 def sales_daily(fact: DataFrame) -> DataFrame:
     """Per date_id: revenue, profit, units, distinct buying customers, average ticket."""
-    g = fact.groupBy("date_id").agg(
-        total(F.col("net_amount")).alias("revenue"),
-        total(F.col("profit")).alias("profit"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.count("net_amount").alias("_n"),
-    )
-    return g.select(
-        "date_id",
-        "revenue",
-        "profit",
-        "units_sold",
-        "customers",
-        mean_half_up(F.col("revenue"), F.col("_n")).alias("average_ticket"),
-    )
+    customers = F.countDistinct("customer_id").alias("customers")
+    return daily_mart(fact.groupBy("date_id").agg(*sale_sums("revenue", "profit", "units_sold", "tickets"), customers))
 
 
 def product_performance(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        total(F.col("net_amount")).alias("revenue"),
-        total(F.col("profit")).alias("profit"),
-        F.count("sale_id").alias("orders"),
-    )
+    return fact.groupBy("product_id").agg(*sale_sums("units_sold", "revenue", "profit", "orders"))
 
 
 def store_performance(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("store_id").agg(
-        total(F.col("net_amount")).alias("revenue"),
-        total(F.col("profit")).alias("profit"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.count("sale_id").alias("orders"),
-    )
+    return fact.groupBy("store_id").agg(*sale_sums("revenue", "profit", "units_sold", "orders"))
 
 
 def customer_360(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("customer_id").agg(
-        F.count("sale_id").alias("total_orders"),
-        total(F.col("net_amount")).alias("total_spent"),
-        F.count("net_amount").alias("_n"),
-        F.max("sale_timestamp").alias("last_purchase"),
-    )
-    return g.select(
-        "customer_id",
-        "total_orders",
-        "total_spent",
-        mean_half_up(F.col("total_spent"), F.col("_n")).alias("average_ticket"),
-        "last_purchase",
-    )
+    last = F.max("sale_timestamp").alias("last_purchase")
+    return customer_mart(fact.groupBy("customer_id").agg(*sale_sums("orders", "revenue", "tickets"), last))
 
 
 class Gold:

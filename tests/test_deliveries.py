@@ -10,12 +10,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lojastar import jobs
 from lojastar.operators import gold as G
 from lojastar.operators import history as H
 from lojastar.operators import silver as S
 from lojastar.plans.incremental import IncrementalStar, full_mart_revenue
+from lojastar.plans.partials import MARTS
 from lojastar.sources.feeds import EXPECTED_SCHEMAS, Feeds
 from lojastar.sources.lake import Lakehouse
 from lojastar.session import warehouse_root
@@ -81,7 +83,7 @@ def test_customer_history_keeps_every_version_over_deliveries(spark, work):
     assert same(merged, H.customer_versions(feed))
 
 
-@pytest.mark.parametrize("write", [3, 9, 11])  # after the customers, the sales and two marts
+@pytest.mark.parametrize("write", [3, 9, 11, 12])  # after the customers, the sales, one mart and the parts of the next
 def test_a_delivery_repeated_after_a_crash_gives_the_full_build(spark, work, monkeypatch, write):
     first = [[customer(1, 1)], [PRODUCT], [STORE], [sale(1, 1, 1, 1), sale(2, 2, 1, 1)]]
     # customer 2 arrives, so sale 2 becomes valid; sale 1 moves to another day
@@ -98,6 +100,36 @@ def test_a_delivery_repeated_after_a_crash_gives_the_full_build(spark, work, mon
     assert same(star.mart_revenue(), full_mart_revenue(whole.fact))
 
 
+def test_marts_are_updated_without_reading_other_blocks(spark, work):
+    products = [PRODUCT, (2, *PRODUCT[1:])]
+    # customer 1 buys in both blocks on day 1, customer 40000 in the second one only
+    first = [[customer(1, 1), customer(40_000, 1)], products, [STORE], [sale(1, 1, 1, 1), sale(2, 9, 1, 1), sale(11, 1, 1, 1), sale(12, 40_000, 1, 1)]]
+    second = [[], [], [], [sale(11, 1, 2, 1, discount=5.0), sale(13, 1, 2, 2)]]
+    third = [[customer(9, 3)], [], [], []]  # sale 2 becomes valid
+    star = IncrementalStar(spark, f"{work}/star", sale_block_width=10)
+    star.apply(feeds(spark, *first))
+    stored = f"{work}/star/silver/sales_state/key_block=0"
+    kept = spark.read.parquet(stored).checkpoint()
+    kept.withColumn("quantity", F.lit(999)).withColumn("net_amount", F.lit(999).cast("decimal(18,2)")).write.mode("overwrite").parquet(stored)
+    star.apply(feeds(spark, *second))
+    kept.write.mode("overwrite").parquet(stored)
+    for delivery in (None, third):
+        if delivery:
+            star.apply(feeds(spark, *delivery))
+        given = [first, second, *filter(None, [delivery])]
+        fact = G.Gold(S.Silver(feeds(spark, *(sum(rows, []) for rows in zip(*given, strict=True))))).fact
+        for name, mart in MARTS.items():
+            assert same(star.mart(name), mart.build(fact)), name
+    assert [r.customers for r in star.mart("gold_sales_daily").orderBy("date_id").collect()] == [3, 1]
+
+
+def test_a_keyed_table_keeps_the_block_width_it_was_made_with(spark, work):
+    rows = S.clean_customers(spark.createDataFrame([customer(k, 1) for k in range(30)], EXPECTED_SCHEMAS["customer_feed"]))
+    for width in (10, 7):
+        KeyedTable(spark, f"{work}/keyed", "customer_id", width).upsert(rows, S.CUSTOMER_COLUMNS[1:])
+    assert KeyedTable(spark, f"{work}/keyed", "customer_id").read().count() == 30
+
+
 def test_a_sale_moved_to_another_day_counts_once_after_a_crash(spark, work, monkeypatch):
     header = EXPECTED_SCHEMAS["sale_feed"].names
     parents = S.Silver(feeds(spark, [customer(1, 1)], [PRODUCT], [STORE], []))
