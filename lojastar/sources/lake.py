@@ -93,16 +93,31 @@ class Lakehouse:
             return self.overwrite(self.spark.createDataFrame([], schema), layer, name)
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Append rows, matched to the existing table's columns by name and order."""
+    def append(self, df: DataFrame, layer: str, name: str, new_columns: bool = False) -> DataFrame:
+        """Append rows, matched to the existing table's columns by name and order.
+
+        With ``new_columns`` the rows may have other columns; read such a table with ``merge_schema``.
+        """
         if not self.exists(layer, name):
             return self.overwrite(df, layer, name)
         target = self.read(layer, name)
-        df = df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
+        if not new_columns:
+            df = df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
         df.write.mode("append").parquet(self.current_path(layer, name))
-        return self.read(layer, name)
+        return self.read(layer, name, merge_schema=new_columns)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a query as a named temporary view that later SQL can read."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def register(self, layer: str, name: str) -> str:
+        """Make a stored table known to the catalog as ``<layer>_<name>`` and return that name.
+
+        Every session of the catalog can query it; with a metastore, later ones too. Register it again after a replacement.
+        """
+        table, catalog = f"{layer}_{name}", self.spark.catalog
+        self.spark.sql(f"DROP TABLE IF EXISTS `{table}`")  # an external table; its files stay
+        schema = self.read(layer, name, merge_schema=True).schema
+        catalog.createTable(table, path=self.current_path(layer, name), source="parquet", schema=schema)
+        return table
