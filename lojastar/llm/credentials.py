@@ -3,21 +3,23 @@
 A worklist starts with the text itself. Each layer is scanned, then every encoded
 stretch in it (percent and Unicode escapes, character references, base64,
 compressed data) is unwrapped into a new layer, until none is left. A layer that was
-already seen at the same place is not unwrapped again. Spans found in inner layers
-are mapped to the characters of the outer text that hold them.
+already seen at the same place is not unwrapped again. Each layer carries the places of its
+characters in the outer text, so spans found in it are mapped there at once, however deep it lies.
+An escape character that was escaped many times over is unwrapped in one step.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import hashlib
 import html
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +31,18 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+# an escape character behind itself, as escaping again leaves it: %2525, &amp;amp;
+AGAIN = re.compile(r"([%&\\])(25|amp;|#38;|#x26;|u005[cC]|x5[cC])(?:\2)+")
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u(?:([0-9A-Fa-f]{4})|\{([0-9A-Fa-f]+)\})|\\x([0-9A-Fa-f]{2})|(&#?[0-9A-Za-z]+;)")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 LINE_END = re.compile(r"[ \t]*\r?\n[ \t>]*")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?=[ \t]*(?:\r?\n|\Z))")
-# a layer larger than this is scanned up to here and counted as cut
-MAX_LAYER = 64 << 20
+# unpacked data is read in pieces of this many bytes
+PIECE = 64 << 20
 
 Span = tuple[int, int, int]
-Place = Callable[[int, int], tuple[int, int]]
+# for each character of a layer, where its place in the outer text starts and ends
+Places = tuple[np.ndarray, np.ndarray]
 
 
 def scan(text: str) -> list[Span]:
@@ -66,42 +71,78 @@ def _unescape(m: re.Match) -> str:
     return chr(number) if number < 0xD800 or 0xDFFF < number < 0x110000 else m[0]
 
 
-def _unescaped_lines(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+def _unescaped_lines(text: str, places: Places) -> Iterator[tuple[str, Places]]:
     """Each line that holds escapes, with these replaced."""
     at = 0
     while m := ESCAPES.search(text, at):
         start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
         end = len(text) if end < 0 else end
+        # (start, end, plain text) of what is replaced
+        spans = [(e.start(), e.end(), e[1] + e[2]) for e in AGAIN.finditer(text, start, end)]
+        if not spans:
+            spans = [(e.start(), e.end(), _unescape(e)) for e in ESCAPES.finditer(text, start, end)]
         pieces, firsts, lasts, done = [], [], [], start
-        for e in ESCAPES.finditer(text, start, end):
-            plain = _unescape(e)
-            pieces += [text[done : e.start()], plain]
-            firsts += [*range(done, e.start()), *[e.start()] * len(plain)]
-            lasts += [*range(done + 1, e.start() + 1), *[e.end()] * len(plain)]
-            done = e.end()
-        pieces.append(text[done:end])
-        firsts += range(done, end)
-        lasts += range(done + 1, end + 1)
+        for first, last, plain in (*spans, (end, end, "")):
+            pieces += [text[done:first], plain]
+            firsts += [places[0][done:first], np.repeat(places[0][first : first + 1], len(plain))]
+            lasts += [places[1][done:first], np.repeat(places[1][last - 1 : last], len(plain))]
+            done = last
         line = "".join(pieces)
         if line != text[start:end]:
-            yield line, lambda a, b, f=firsts, l=lasts: place(f[a], l[b - 1])
+            yield line, (np.concatenate(firsts), np.concatenate(lasts))
         at = end
 
 
-def _inflate(data: bytes) -> tuple[bytes, bool]:
-    """Unpack zlib or gzip data; whether it was cut at :data:`MAX_LAYER`."""
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            unpacked = unpack.decompress(data, MAX_LAYER)
-        except zlib.error:
-            break
-        if unpack.unconsumed_tail:
-            return unpacked, True
-        if unpacked == data:
-            break
-        data = unpacked
-    return data, False
+def _inflate(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Unpack zlib or gzip data in pieces of at most :data:`PIECE` bytes."""
+    unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    for data in chunks:
+        while data and not unpack.eof:
+            try:
+                piece = unpack.decompress(data, PIECE)
+            except zlib.error:
+                return
+            if piece:
+                yield piece
+            data = unpack.unconsumed_tail
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """``data`` as it is under any number of compressed layers."""
+    chunks: Iterator[bytes] = iter([data])
+    while True:
+        first = next(chunks, b"")
+        second = next(chunks, b"")
+        outer = chain([first, second] if second else [first], chunks)
+        if first[:2] != b"\x1f\x8b" and first[:1] != b"\x78":
+            yield from outer
+            return
+        inner = _inflate(outer)
+        piece = next(inner, None)
+        if piece is None or piece == first:  # not compressed after all, or data that unpacks to itself
+            yield first
+            yield from outer
+            return
+        # a layer of one piece is held as such, so that many small ones don't nest
+        more = next(inner, None)
+        chunks = iter([piece]) if more is None else chain([piece, more], inner)
+
+
+def _layer_texts(data: bytes) -> Iterator[str]:
+    """The text in unpacked ``data``, in pieces that start at a line; nothing from where it is no text."""
+    decode = codecs.getincrementaldecoder("utf-8")().decode
+    rest = ""
+    try:
+        for piece in _unpacked(data):
+            text = rest + decode(piece)
+            if not text or sum(c.isprintable() or c.isspace() for c in text) != len(text):
+                return
+            yield text
+            # what is unfinished goes on in the next piece
+            rest = text[max(text.rfind("\n") + 1, len(text) - PIECE) :]
+        decode(b"", True)
+    except UnicodeDecodeError:
+        return
 
 
 def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
@@ -132,43 +173,46 @@ def _wrapped_base64(text: str) -> Iterator[tuple[int, int, str]]:
                     yield lines[first].start(), lines[last - 1].end(), "".join(line[0] for line in lines[first:last])
 
 
-def _base64_layers(text: str, place: Place) -> Iterator[tuple[str, Place, bool]]:
-    """The text inside each base64 stretch, unpacked if it is compressed."""
+def _base64_layers(text: str) -> Iterator[tuple[int, int, Iterator[str]]]:
+    """``(start, end, texts)`` of each base64 stretch with text inside, unpacked if it is compressed."""
     single = ((m.start(), m.end(), m[0]) for m in BASE64.finditer(text))
     for start, end, run in chain(single, _wrapped_base64(text)):
         run = run.rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data, cut = _inflate(base64.b64decode(run + "=" * (-len(run) % 4)))
-            layer = data.decode("utf-8", "ignore" if cut else "strict")
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if layer and sum(c.isprintable() or c.isspace() for c in layer) == len(layer):
-            yield layer, lambda a, b, s=start, e=end: place(s, e), cut
+        if len(run) % 4 != 1:
+            yield start, end, _layer_texts(base64.b64decode(run + "=" * (-len(run) % 4)))
 
 
-def find_secrets(text: str | None) -> tuple[list[Span], list[Span], int]:
-    """The plain spans, all spans, and the number of layers that were cut."""
+def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
+    """The plain spans and all spans."""
     text = text or ""
     plain = sorted(scan(text))
-    found, cuts = set(plain), 0
-    work: list[tuple[str, Place]] = [(text, lambda a, b: (a, b))]
+    found = set(plain)
+    work = [(text, (np.arange(len(text)), np.arange(1, len(text) + 1)))]
     seen = set()
+
+    def take(layer: str, places: Places) -> None:
+        key = (hash(layer), len(layer), int(places[0][0]), int(places[1][-1]))
+        if key not in seen:
+            seen.add(key)
+            found.update((int(places[0][start]), kind, int(places[1][end - 1])) for start, kind, end in scan(layer))
+            work.append((layer, places))
+
     while work:
-        layer, place = work.pop()
-        inner = [(line, at, False) for line, at in _unescaped_lines(layer, place)]
-        for unwrapped, at, cut in (*inner, *_base64_layers(layer, place)):
-            key = (hash(unwrapped), len(unwrapped), at(0, len(unwrapped)))
-            if key in seen:
+        layer, places = work.pop()
+        for line, inner in _unescaped_lines(layer, places):
+            if line:
+                take(line, inner)
+        for start, end, texts in _base64_layers(layer):
+            first, last = int(places[0][start]), int(places[1][end - 1])
+            inside = next(texts, None)
+            following = next(texts, None)
+            if inside is not None and following is None:
+                take(inside, tuple(np.broadcast_to(np.int64(at), len(inside)) for at in (first, last)))
                 continue
-            seen.add(key)
-            cuts += cut
-            for start, kind, end in scan(unwrapped):
-                first, last = at(start, end)
-                found.add((first, kind, last))
-            work.append((unwrapped, at))
-    return plain, sorted(found), cuts
+            # more than fits at once: each piece is searched to the bottom before the next is unpacked
+            for piece in filter(None, chain([inside, following], texts)):
+                found.update((first, kind, last) for kind in {kind for _, kind, _ in find_secrets(piece)[1]})
+    return plain, sorted(found)
 
 
 def written(spans: list[Span]) -> str:
@@ -193,18 +237,18 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     written credentials, and ``spans`` with those in inner layers too.
 
     Offsets count code points, the end is exclusive. Null and empty texts have no
-    spans. ``layers_cut`` counts unpacked layers beyond 64 MB, which are read up to there.
+    spans. Texts and the layers in them are read whole, unpacked data in pieces of bounded size.
     """
-    schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, layers_cut long"
+    schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
     @F.pandas_udf(schema)
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             rows = []
             for text in batch:
-                plain, every, cuts = find_secrets(text)
+                plain, every = find_secrets(text)
                 counts = [sum(k == kind for _, k, _ in plain) for kind in range(len(KINDS))]
-                rows.append((*counts, hashlib.sha256(written(plain).encode()).hexdigest(), written(every), cuts))
+                rows.append((*counts, hashlib.sha256(written(plain).encode()).hexdigest(), written(every)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
     return docs.select(F.col(id_col).alias("doc_id"), search(F.col(text_col)).alias("found")).select("doc_id", "found.*")

@@ -128,10 +128,11 @@ class VantageTree:
             self._compare(left, right)
             return
         a_edge, b_edge = np.abs(a - middle) <= self.radius, np.abs(b - middle) <= self.radius
-        self.between(left[a_in], right[b_in])
-        self.between(left[~a_in], right[~b_in])
-        self.between(left[a_in & a_edge], right[~b_in & b_edge])
-        self.between(left[~a_in & a_edge], right[b_in & b_edge])
+        for some, others in ((a_in, b_in), (~a_in, ~b_in), (a_in & a_edge, ~b_in & b_edge), (~a_in & a_edge, b_in & b_edge)):
+            some, others = left[some], right[others]
+            # two dense groups about as far apart as the radius can't be split up
+            split = len(some) * len(others) < 0.75 * len(left) * len(right)
+            (self.between if split else self._compare)(some, others)
 
     def _vantage(self, vantage: int, members: np.ndarray) -> np.ndarray:
         away = _distance(self.codes[members], self.codes[vantage]).astype(np.int16)
