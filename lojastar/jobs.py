@@ -67,18 +67,18 @@ def _lake(spark: SparkSession, feeds_dir: str) -> Lakehouse:
     return Lakehouse(spark, f"{warehouse_root(spark)}/{spark.conf.get('lojastar.warehouse.name', default)}")
 
 
-def bronze_batch_load(spark: SparkSession, feeds_dir: str, feed: str = "sale_feed") -> DataFrame:
-    """Replace every feed's bronze table with the feed as delivered; return one of them.
+def bronze_batch_load(spark: SparkSession, feeds_dir: str, feed: str = "sale_feed", file_format: str = "parquet") -> DataFrame:
+    """Replace every feed's bronze table with the feed as delivered, in Parquet or CSV; return one of them.
 
     A column missing from any feed stops the load before the first write.
     """
     for name in FEED_NAMES:
-        missing = set(EXPECTED_SCHEMAS[name].names) - set(read_feed(spark, feeds_dir, name).columns)
+        missing = set(EXPECTED_SCHEMAS[name].names) - set(R.open_feed(spark, feeds_dir, name, file_format).columns)
         if missing:
             raise SchemaMismatch(f"{name} lacks columns {sorted(missing)}")
     lake = _lake(spark, feeds_dir)
     state = f"{lake.root}/_state"
-    tables = {f: R.bronze_batch_load(spark, feeds_dir, lake, state, f) for f in FEED_NAMES}
+    tables = {f: R.bronze_batch_load(spark, feeds_dir, lake, state, f, file_format) for f in FEED_NAMES}
     return tables[feed]
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lojastar.functions.cleaning import month_start
 from lojastar.functions.numeric import div_half_up, mean_half_up, pct_half_up, total
+from lojastar.operators.components import durable
 from lojastar.operators.silver import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 
 ALL_DIMENSIONS = ("customers", "products", "stores")
@@ -129,38 +130,61 @@ def dashboard_slice(view: DataFrame, first_date=None, last_date=None, regions=No
     return _kpis(slice_view(view, first_date, last_date, regions, categories))
 
 
-def dashboard_report(view: DataFrame, k: int = 10) -> DataFrame:
-    """Every dashboard panel over one (sliced) sales view, one row per group of a panel.
+# The panels of the dashboard, each with the columns it groups by.
+PANELS = {
+    "kpi": (),
+    "day": ("date",),
+    "region": ("region",),
+    "category": ("category",),
+    "payment": ("payment_method",),
+    "product": ("product_name", "category"),
+    "store": ("store_name", "region"),
+}
+TOP_PANELS = ("product", "store")
 
-    ``product`` and ``store`` keep the ``k`` groups of highest revenue. The share of
-    a group is taken from the ``kpi`` row by a window over the finished panel rows.
+
+def panel_sums(view: DataFrame) -> DataFrame:
+    """``(panel, label, label2)`` with the sums of each group of every panel, from one pass over the view.
+
+    Each task sums up its sales for all panels at once, so the shuffle moves groups, not sales.
     """
-    measures = [
+    columns = list(dict.fromkeys(c for keys in PANELS.values() for c in keys))
+    sums = view.groupingSets([list(keys) for keys in PANELS.values()], *columns).agg(
+        F.grouping_id().alias("_left_out"),
         F.count("sale_id").alias("sales"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         total(F.col("net_amount")).alias("revenue"),
         total(F.col("profit")).alias("profit"),
-    ]
-
-    def panel(name: str, label: str | None = None, label2: str | None = None, top: int | None = None) -> DataFrame:
-        keys = [c for c in (label, label2) if c]
-        groups = (view.groupBy(*keys) if keys else view).agg(*measures)
-        if top is not None:
-            groups = groups.orderBy(F.col("revenue").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in keys]).limit(top)
-        labels = [(F.col(c) if c else F.lit(None)).cast("string").alias(alias) for c, alias in ((label, "label"), (label2, "label2"))]
-        return groups.select(F.lit(name).alias("panel"), *labels, "sales", "units_sold", "revenue", "profit")
-
-    panels = [
-        panel("kpi"),
-        panel("day", "date"),
-        panel("region", "region"),
-        panel("category", "category"),
-        panel("payment", "payment_method"),
-        panel("product", "product_name", "category", top=k),
-        panel("store", "store_name", "region", top=k),
-    ]
+    )
+    panel, labels = F.lit(None).cast("string"), [F.lit(None).cast("string")] * 2
+    for name, keys in PANELS.items():
+        # one bit per column, set where the panel does not group by it
+        here = F.col("_left_out") == sum(1 << k for k, c in enumerate(reversed(columns)) if c not in keys)
+        panel = F.when(here, name).otherwise(panel)
+        for k, key in enumerate(keys):
+            labels[k] = F.when(here, F.col(key).cast("string")).otherwise(labels[k])
+    return sums.select(
+        panel.alias("panel"), *(label.alias(alias) for label, alias in zip(labels, ("label", "label2"))), "sales", "units_sold", "revenue", "profit"
+    )
+
+
+def dashboard_report(view: DataFrame, k: int = 10) -> DataFrame:
+    """Every dashboard panel over one (sliced) sales view, one row per group of a panel.
+
+    ``product`` and ``store`` keep the ``k`` groups of highest revenue. The share of
+    a group is taken from the ``kpi`` row by a window over the finished panel rows.
+    Without any sale the ``kpi`` row remains, with 0 sales.
+    """
+    sums = durable(panel_sums(view))
+    by_revenue = (F.col("revenue").desc_nulls_last(), F.asc_nulls_last("label"), F.asc_nulls_last("label2"))
+    tops = [sums.where(F.col("panel") == name).orderBy(*by_revenue).limit(k) for name in TOP_PANELS]
+    kpi = sums.where("panel = 'kpi'").agg(
+        F.lit("kpi").alias("panel"), *(F.lit(None).cast("string").alias(label) for label in ("label", "label2")),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"), *(F.max(c).alias(c) for c in ("units_sold", "revenue", "profit")),
+    )
+    others = sums.where(~F.col("panel").isin("kpi", *TOP_PANELS))
     all_sales = F.max(F.when(F.col("panel") == "kpi", F.col("sales"))).over(Window.partitionBy())
-    return reduce(DataFrame.unionByName, panels).select(
+    return reduce(DataFrame.unionByName, [kpi, others, *tops]).select(
         "*",
         pct_half_up(F.col("profit"), F.col("revenue")).alias("margin_pct"),
         mean_half_up(F.col("revenue"), F.col("sales")).alias("average_ticket"),

@@ -295,6 +295,22 @@ def test_csv_scan_reads_typed_or_inferred(spark, tmp_path):
     assert rows[0].store_name == 'Loja "Centro"' and rows[1].store_name == "" and rows[1].city is None
 
 
+def test_bronze_tables_load_from_csv(spark, small_dir, tmp_path):
+    from lojastar import jobs
+    from lojastar.sources.feeds import FEED_NAMES, read_feed
+    from lojastar.streaming.ingest import CSV_OPTIONS
+
+    for name in FEED_NAMES:
+        feed = read_feed(spark, small_dir, name)
+        feed.select(*reversed(feed.columns)).write.options(**CSV_OPTIONS).csv(str(tmp_path / f"{name}.csv"))
+    for name in ("sale_feed", "product_feed"):
+        loaded = jobs.bronze_batch_load(spark, str(tmp_path), name, file_format="csv")
+        feed = read_feed(spark, small_dir, name)
+        assert loaded.columns[:7] == [c for c in feed.columns if c != "created_ad"][:7]
+        feed = feed.select(*loaded.columns)
+        assert loaded.count() == feed.count() and loaded.exceptAll(feed).isEmpty()
+
+
 def test_bronze_batch_load_refuses_a_feed_missing_a_column(spark, tmp_path):
     from lojastar.plans.refresh import bronze_batch_load
     from lojastar.sources.lake import Lakehouse, SchemaMismatch
