@@ -520,20 +520,30 @@ def _one_sale(spark: SparkSession, feeds_dir: str, sale_id: int):
     return s, landed, labelled
 
 
-def trace_sale(spark: SparkSession, feeds_dir: str, sale_id: int = 1000) -> DataFrame:
-    """Where one sale ended up in bronze, silver, quarantine and gold, and why."""
+def trace_sale(spark: SparkSession, feeds_dir: str | Lakehouse, sale_id: int = 1000) -> DataFrame:
+    """Where one sale ended up in bronze, silver, quarantine and gold, and why.
+
+    Of a warehouse, the stored tables are searched by their sorted keys.
+    """
+    if isinstance(feeds_dir, Lakehouse):
+        tables = feeds_dir.read("bronze", "sale_feed", merge_schema=True), R.labelled_silver_sales(feeds_dir), feeds_dir.read("gold", "fact_sales")
+        return Q.trace_sale(*(Q.key_lookup(rows, "sale_id", sale_id) for rows in tables), sale_id)
     s, landed, labelled = _one_sale(spark, feeds_dir, sale_id)
     fact = G.fact_sales(labelled.filter(F.col("validation_error").isNull()), s.products)
     return Q.trace_sale(landed, labelled, fact, sale_id)
 
 
-def sales_by_id_range(spark: SparkSession, feeds_dir: str, lo: int = 1000, hi: int = 2000) -> DataFrame:
+def sales_by_id_range(spark: SparkSession, feeds_dir: str | Lakehouse, lo: int = 1000, hi: int = 2000) -> DataFrame:
     """Landed sale rows with ``lo <= sale_id <= hi``, ordered by id; pushed into the scan."""
-    return Q.key_range(read_feed(spark, feeds_dir, "sale_feed"), "sale_id", lo, hi)
+    stored = isinstance(feeds_dir, Lakehouse)
+    sales = feeds_dir.read("bronze", "sale_feed", merge_schema=True) if stored else read_feed(spark, feeds_dir, "sale_feed")
+    return Q.key_range(sales, "sale_id", lo, hi)
 
 
-def sale_lookup(spark: SparkSession, feeds_dir: str, sale_id: int = 1000) -> DataFrame:
+def sale_lookup(spark: SparkSession, feeds_dir: str | Lakehouse, sale_id: int = 1000) -> DataFrame:
     """The valid silver row of one sale, or no row."""
+    if isinstance(feeds_dir, Lakehouse):
+        return Q.key_lookup(feeds_dir.read("silver", "sales"), "sale_id", sale_id).select(*S.SALE_COLUMNS)
     _, _, labelled = _one_sale(spark, feeds_dir, sale_id)
     return labelled.filter(F.col("validation_error").isNull()).select(*S.SALE_COLUMNS)
 

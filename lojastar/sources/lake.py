@@ -65,13 +65,17 @@ class Lakehouse:
         return reader.parquet(self.current_path(layer, name))
 
     def overwrite(
-        self, df: DataFrame, layer: str, name: str, required: Iterable[str] = (), keep_schema: bool = False
+        self, df: DataFrame, layer: str, name: str, required: Iterable[str] = (), keep_schema: bool = False,
+        lookup_key: str | None = None,
     ) -> DataFrame:
         """Replace a table's rows; fail before writing if columns are missing.
 
         With ``keep_schema`` an existing table's columns and types must all be
         present in ``df`` with the same types (extra columns are refused too);
         without it the new rows replace the schema as well. ``df`` may read the table itself.
+
+        Each file is sorted by ``lookup_key`` and gets Bloom filters for it, so that a search for
+        one key reads the few pages that can hold it, in whichever order keys arrived.
         """
         missing = [c for c in required if c not in df.columns]
         if missing:
@@ -82,7 +86,10 @@ class Lakehouse:
             if current != offered:
                 raise SchemaMismatch(f"{layer}.{name} has schema {current}, rows have {offered}")
         number = self._replacements(layer, name) + 1
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{SIDES[number % 2]}")
+        writer = df.write
+        if lookup_key is not None:
+            writer = df.sortWithinPartitions(lookup_key).write.option(f"parquet.bloom.filter.enabled#{lookup_key}", "true")
+        writer.mode("overwrite").parquet(f"{self.path(layer, name)}/{SIDES[number % 2]}")
         done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{REPLACEMENTS}/{number}")
         done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()
         return self.read(layer, name)

@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lojastar import jobs
 from lojastar.operators import quality as Q
+from lojastar.plans.refresh import bronze_batch_load, refresh_from_bronze
+from lojastar.sources.feeds import FEED_NAMES, Feeds
 from lojastar.sources.lake import Lakehouse
 
 
@@ -47,6 +50,37 @@ def test_tables_that_lie_directly_in_their_folder_are_read(spark, tmp_path):
     assert lake.overwrite(spark.range(4), "bronze", "t").count() == lake.read("bronze", "t").count() == 4
 
 
+def rows_scanned(df):
+    """Rows that the scans below ``df`` hand on, after running it."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(k).metrics().apply("numOutputRows").value() for k in range(leaves.size()))
+
+
+def test_a_lookup_reads_a_small_part_of_the_table(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    # every file holds ids from the whole range, in no order
+    rows = spark.range(0, 800_000).select((F.col("id") * 7919 % 800_000).alias("sale_id"), F.rand(1).alias("x")).repartition(8)
+    plain, sorted_ = lake.overwrite(rows, "silver", "plain"), lake.overwrite(rows, "silver", "sales", lookup_key="sale_id")
+    assert rows_scanned(plain.where("sale_id = 123456")) == 800_000
+    assert rows_scanned(sorted_.where("sale_id = 123456")) <= 40_000
+    assert rows_scanned(sorted_.where("sale_id between 1000 and 1100")) <= 250_000
+    assert sorted_.where("sale_id = 123456").count() == 1 and sorted_.exceptAll(plain).isEmpty()
+
+
+def test_sales_are_found_in_a_stored_warehouse(spark, small_dir, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path))
+    feeds = Feeds.load(spark, small_dir)
+    bronze = {f: bronze_batch_load(spark, small_dir, lake, f"{tmp_path}/state", f) for f in FEED_NAMES}
+    refresh_from_bronze(lake, bronze, F.current_timestamp())
+    labelled = jobs.silver_sales(spark, small_dir, publish=False)
+    ids = [labelled.where(condition).agg(F.min("sale_id")).first()[0] for condition in ("validation_error IS NULL", "validation_error IS NOT NULL")]
+    for sale_id in (*ids, -1):
+        for job in (jobs.trace_sale, jobs.sale_lookup):
+            assert job(spark, lake, sale_id=sale_id).collect() == job(spark, small_dir, sale_id=sale_id).collect()
+    assert jobs.sales_by_id_range(spark, lake, 1, 50).count() == feeds.sales.where("sale_id between 1 and 50").count()
+
+
 def test_gold_census_counts_rows_and_revenue(spark):
     fact = spark.createDataFrame([(1, "1.50"), (2, None)], "sale_id long, net_amount string").withColumn("net_amount", F.col("net_amount").cast("decimal(18,2)"))
     found = {r.table_name: (r.row_count, r.revenue) for r in Q.gold_census({"fact_sales": fact, "dim_stores": fact, "sales_daily": fact.limit(0).withColumnRenamed("net_amount", "revenue")}).collect()}
