@@ -29,6 +29,7 @@ from lojastar.operators import approx as X
 from lojastar.operators import customers as CU
 from lojastar.operators import gold as G
 from lojastar.operators import history as H
+from lojastar.operators import planning as PL
 from lojastar.operators import quality as Q
 from lojastar.operators import silver as S
 from lojastar.operators import stores as ST
@@ -391,6 +392,17 @@ def sales_at_day_cost(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return G.sales_at_day_cost(_gold(spark, feeds_dir).fact, read_feed(spark, feeds_dir, "product_cost_feed"))
 
 
+def profit_change_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each month's change in profit per category by volume, price, cost and range of products."""
+    g = _gold(spark, feeds_dir)
+    return PL.profit_change_drivers(G.with_day_cost(g.fact, read_feed(spark, feeds_dir, "product_cost_feed")), g.dim_products())
+
+
+def product_demand_forecast(spark: SparkSession, feeds_dir: str | Lakehouse, as_of: str | None = None) -> DataFrame:
+    """Units of each product expected in the next four weeks, with a safe stock."""
+    return PL.demand_forecast(_gold(spark, feeds_dir).fact, as_of)
+
+
 def customer_rfm_scores(spark: SparkSession, feeds_dir: str | Lakehouse, as_of: str | None = None) -> DataFrame:
     """Recency, frequency and money scores of each buying customer."""
     return CU.rfm_scores(_gold(spark, feeds_dir).fact, as_of)

@@ -110,12 +110,12 @@ def fact_sales(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
     return price_sales(valid_sales, products).select(*FACT_COLUMNS)
 
 
-def sales_at_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
-    """Each sale with the product cost valid on its day, beside the profit at the current cost.
+def with_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
+    """The fact with ``sale_date`` and ``day_cost``, the product cost valid on the day of sale.
 
     Unusable costs (no product, no day, not above 0) are ignored. Each cost holds
     until the product's next one, so the periods never overlap and the join on
-    product and period keeps one row per sale. Before the first cost both values are null.
+    product and period keeps one row per sale. Before the first cost ``day_cost`` is null.
     """
     costs = cost_feed.withColumn("day_cost", money(F.col("cost"))).where(
         "product_id IS NOT NULL AND valid_from IS NOT NULL AND day_cost > 0"
@@ -133,7 +133,12 @@ def sales_at_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
         & (F.col("sale_date") >= F.col("valid_from"))
         & (F.col("_until").isNull() | (F.col("sale_date") < F.col("_until")))
     )
-    return sales.join(periods, holds, "left").select(
+    return sales.join(periods, holds, "left").drop("_product", "valid_from", "_until")
+
+
+def sales_at_day_cost(fact: DataFrame, cost_feed: DataFrame) -> DataFrame:
+    """Each sale's profit at the cost of its day, beside the profit at the current cost."""
+    return with_day_cost(fact, cost_feed).select(
         "sale_id",
         "product_id",
         "sale_date",

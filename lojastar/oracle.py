@@ -681,6 +681,32 @@ SELECT f.sale_id, f.product_id, CAST(f.sale_timestamp AS DATE) AS sale_date, h.d
 FROM fact f ASOF LEFT JOIN held h ON f.product_id = h.product_id AND CAST(f.sale_timestamp AS DATE) >= h.valid_from"""
 )
 
+PROFIT_CHANGE_DRIVERS = _q(
+    f""", costed AS (
+  SELECT f.product_id, date_trunc('month', f.sale_timestamp)::DATE AS month, f.quantity, f.net_amount, f.quantity * h.day_cost AS cost
+  FROM fact f ASOF JOIN (
+    SELECT product_id, valid_from, {CENTS.format(c='cost')} AS day_cost FROM product_cost_feed
+    WHERE product_id IS NOT NULL AND valid_from IS NOT NULL AND {CENTS.format(c='cost')} > 0
+    QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY landed_at DESC, day_cost) = 1
+  ) h ON f.product_id = h.product_id AND CAST(f.sale_timestamp AS DATE) >= h.valid_from
+), sold AS (
+  SELECT product_id, month, sum(quantity) AS q, {msum('net_amount')} AS n, {msum('cost')} AS c FROM costed GROUP BY ALL
+), pairs AS (
+  SELECT coalesce(a.product_id, b.product_id) AS product_id, coalesce(a.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month,
+         a.q, a.n, a.c, b.q AS q0, b.n AS n0, b.c AS c0
+  FROM sold a FULL JOIN sold b ON a.product_id = b.product_id AND a.month = b.month + INTERVAL 1 MONTH
+), scaled AS (
+  SELECT *, {half_up('n0 * q', 'q0')} AS r, {half_up('c0 * q', 'q0')} AS k FROM pairs
+  WHERE month > (SELECT min(month) FROM sold) AND month <= (SELECT max(month) FROM sold)
+)
+SELECT month, p.category, {msum('coalesce(n0 - c0, 0)')} AS previous_profit, {msum('coalesce(n - c, 0)')} AS profit,
+       {msum('CASE WHEN q > 0 AND q0 > 0 THEN (r - k) - (n0 - c0) ELSE 0 END')} AS volume_effect,
+       {msum('CASE WHEN q > 0 AND q0 > 0 THEN n - r ELSE 0 END')} AS price_effect,
+       {msum('CASE WHEN q > 0 AND q0 > 0 THEN k - c ELSE 0 END')} AS cost_effect,
+       {msum('CASE WHEN q IS NULL THEN c0 - n0 WHEN q0 IS NULL THEN n - c ELSE 0 END')} AS range_effect
+FROM scaled JOIN (SELECT product_id, category FROM p_silver WHERE valid) p USING (product_id) GROUP BY month, p.category"""
+)
+
 CUSTOMER_RFM_SCORES = _q(
     """, buyers AS (
   SELECT customer_id, CAST(max(CAST(sale_timestamp AS DATE)) AS DATE) AS last_sale, count(*) AS frequency, sum(net_amount) AS monetary
@@ -829,6 +855,7 @@ ORACLE_SQL: dict[str, str] = {
     "store_revenue_vs_target": STORE_REVENUE_VS_TARGET,
     "store_revenue_anomalies": STORE_REVENUE_ANOMALIES,
     "sales_at_day_cost": SALES_AT_DAY_COST,
+    "profit_change_drivers": PROFIT_CHANGE_DRIVERS,
     "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "also_bought_products": ALSO_BOUGHT_PRODUCTS,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
