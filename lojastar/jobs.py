@@ -34,6 +34,7 @@ from lojastar.operators import quality as Q
 from lojastar.operators import silver as S
 from lojastar.operators import stores as ST
 from lojastar.plans import refresh as R
+from lojastar.plans import restatement
 from lojastar.session import fresh_dir, warehouse_root
 from lojastar.sources import relational as REL
 from lojastar.sources.feeds import EXPECTED_SCHEMAS, FEED_NAMES, Feeds, read_feed
@@ -392,6 +393,11 @@ def sales_at_day_cost(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return G.sales_at_day_cost(_gold(spark, feeds_dir).fact, read_feed(spark, feeds_dir, "product_cost_feed"))
 
 
+def month_close_restatement(spark: SparkSession, feeds_dir: str, close_day: int = 6) -> DataFrame:
+    """Revenue and profit of each month as known at its closing and today."""
+    return restatement.month_close_restatement(Feeds.load(spark, feeds_dir), close_day)
+
+
 def profit_change_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each month's change in profit per category by volume, price, cost and range of products."""
     g = _gold(spark, feeds_dir)
