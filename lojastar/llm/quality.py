@@ -7,7 +7,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lojastar.llm.additive import AdditiveModel
@@ -77,16 +77,20 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
     return AdditiveModel().fit(seen[:, :-1], seen[:, -1])
 
 
-def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``quality_score``, the chance that a text is good. Null
-    texts count as empty; every text gets a score."""
+def quality_of(text: Column, model: AdditiveModel) -> Column:
+    """The chance that a text is good. Null texts count as empty; every text gets a score."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(model.score(np.array([features(t) for t in batch], float).reshape(-1, len(FEATURES))))
 
-    return docs.withColumn("quality_score", score(F.col(text_col)))
+    return score(text)
+
+
+def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``quality_score``, see :func:`quality_of`."""
+    return docs.withColumn("quality_score", quality_of(F.col(text_col), model))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
