@@ -20,7 +20,7 @@ from lojastar.session import fresh_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts."""
     model = quality.fit_quality_model(docs, table(spark, folder, "labels"))
-    return quality.with_quality(docs, model).where(F.col("quality_score") >= quality.ACCEPT).select(*docs.columns)
+    return docs.where(quality.quality_of(F.col("text"), model) >= quality.ACCEPT)
 
 
 def keep_one_per_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,11 +39,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: each document once per copy taken, numbered from 1."""
-    key = document_key(F.col("doc_id"), F.col("text"))
-    mixed = mixing.mix_sources(docs.withColumn("size", word_count(F.col("text"))), key)
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return mixed.where("copies > 0").select(*docs.columns, copies)
+    """The training mix: each document once per copy taken, numbered from 1 in ``copy``,
+    or in ``mix_copy`` if the documents have such a column themselves."""
+    # the document travels as one value, so its columns can't clash with those of the mix
+    rows = docs.select(
+        F.struct(*docs.columns).alias("document"),
+        "source",
+        word_count(F.col("text")).alias("size"),
+        document_key(F.col("doc_id"), F.col("text")).alias("key"),
+    )
+    mixed = mixing.mix_sources(rows, F.col("key")).where("copies > 0")
+    number = "mix_copy" if "copy" in docs.columns else "copy"
+    return mixed.select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
