@@ -14,6 +14,7 @@ import pytest
 from lojastar import jobs
 from lojastar.oracle import ORACLE_SQL
 from tests.compare import assert_same
+from tests.test_plans import lazy, plan
 
 UTC = dt.timezone.utc
 
@@ -91,3 +92,27 @@ def small_broadcasts(spark):
 )
 def test_hot_keys_give_the_same_answers(spark, skewed_dir, small_broadcasts, name):
     assert_same(getattr(jobs, name)(spark, skewed_dir), skewed_dir, ORACLE_SQL[name])
+
+
+@pytest.fixture()
+def small_splits(spark, small_broadcasts):
+    """Partitions of a few kilobytes count as large ones do by default."""
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {name: spark.conf.get(name) for name in sizes}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in old.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("name", ["duplicate_key_count"])
+def test_sales_of_a_hot_customer_are_joined_by_several_tasks(spark, skewed_dir, small_splits, name):
+    found = lazy(name, spark, skewed_dir)
+    found.collect()
+    assert "SortMergeJoin(skew=true) [customer_id" in plan(found, "simple")
