@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lojastar.functions.numeric import pct_half_up
 from lojastar.operators.dedup import survivor_order
 from lojastar.operators.silver import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, clean_customers, clean_products
+from lojastar.streaming.keyed import BLOCK
 
 TRACKED_CUSTOMER_ATTRIBUTES = ("name", "email", "city", "state")
 
@@ -61,20 +62,21 @@ def merge_customer_delivery(history, delivery: DataFrame) -> DataFrame:
 
     ``history`` is a :class:`~lojastar.streaming.keyed.KeyedTable` keyed by
     ``customer_id``; it also keeps the ``source_file`` that started a version.
-    The delivery's files are lined up with the stored versions of their
-    customers in landing order, a version is closed where a change starts a new
-    one, and only the key blocks of those customers are rewritten. A repeated
+    The delivery's files are lined up with the stored versions of the key blocks
+    that they touch, in landing order, and a version is closed where a change starts a new
+    one. Customers without new rows keep their versions, and a repeated
     delivery changes nothing. Returns the rows of the rewritten blocks.
     """
     per_file = _per_file_customers(delivery)
-    touched = per_file.select("customer_id").distinct()
-    candidates = per_file
-    if history.exists():
-        stored = history.rows_of(touched).select(
+    ids = delivery.select(F.col("customer_id").cast("bigint").alias("customer_id")).where("customer_id IS NOT NULL")
+    blocks = ids.select(history.block_of(F.col("customer_id")).alias(BLOCK)).distinct()
+    candidates, stored = per_file, history.stored_in(blocks)
+    if stored is not None:
+        versions = stored.select(
             *CUSTOMER_COLUMNS, F.col("valid_from").alias("landed_at"), "source_file", F.lit(True).alias("_stored")
         )
-        candidates = stored.unionByName(per_file.select(*stored.columns))
-    return history.replace_keys(_versions(candidates, "source_file"), touched)
+        candidates = versions.unionByName(per_file.select(*versions.columns))
+    return history.replace_blocks(_versions(candidates, "source_file"), blocks)
 
 
 def product_price_changes(product_feed: DataFrame) -> DataFrame:

@@ -83,6 +83,17 @@ def test_customer_history_keeps_every_version_over_deliveries(spark, work):
     assert same(merged, H.customer_versions(feed))
 
 
+def test_a_customer_delivery_opens_the_history_once(spark, work, monkeypatch):
+    feed = spark.createDataFrame([customer(1, 1), customer(2, 1), customer(1, 2, "b@x.test")], EXPECTED_SCHEMAS["customer_feed"])
+    history = KeyedTable(spark, f"{work}/history", "customer_id", 10)
+    H.merge_customer_delivery(history, feed.filter("source_file = 'customers_1'"))
+    read, opened = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", lambda table: opened.append(table) or read(table))
+    H.merge_customer_delivery(history, feed.filter("source_file = 'customers_2'"))
+    assert len(opened) == 1
+    assert same(read(history).drop("key_block", "source_file"), H.customer_versions(feed))
+
+
 @pytest.mark.parametrize("write", [3, 9, 11, 12])  # after the customers, the sales, one mart and the parts of the next
 def test_a_delivery_repeated_after_a_crash_gives_the_full_build(spark, work, monkeypatch, write):
     first = [[customer(1, 1)], [PRODUCT], [STORE], [sale(1, 1, 1, 1), sale(2, 2, 1, 1)]]
