@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lojastar.functions import cleaning as C
 from lojastar.functions.numeric import MONEY
+from lojastar.operators.components import durable
 from lojastar.operators.dedup import keep_earliest_per_key
 from lojastar.sources.feeds import Feeds
 from lojastar.sources.lake import Lakehouse
@@ -204,9 +205,9 @@ def constrained_load(feeds: Feeds, write: Callable[[str, DataFrame], None]) -> D
 
     ``write(table_name, rows)`` performs one table's load (for example an
     append to a Parquet table or a JDBC write). Returns the violations, which
-    are empty when the load happened.
+    are empty when the load happened. They are worked out once, before the load.
     """
-    violations = constraint_violations(feeds)
+    violations = durable(constraint_violations(feeds))
     if violations.isEmpty():
         rows = relational_rows(feeds)
         for table in LOAD_ORDER:

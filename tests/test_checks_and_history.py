@@ -149,6 +149,7 @@ def test_constrained_load_writes_parents_first_only_when_clean(spark):
     written = []
     violations = REL.constrained_load(tiny_feeds(spark), lambda table, rows: written.append((table, rows.count())))
     assert violations.count() == 0
+    assert "Join" not in violations._jdf.queryExecution().toString()  # reading them does not check the feeds again
     assert written == [("customers", 1), ("products", 1), ("stores", 1), ("sales", 1)]
 
     written.clear()
