@@ -111,7 +111,7 @@ def small_splits(spark, small_broadcasts):
         spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("name", ["duplicate_key_count", "gold_fact_sales", "quality_snapshot"])
+@pytest.mark.parametrize("name", ["duplicate_key_count", "silver_sales_strict", "gold_fact_sales", "quality_snapshot"])
 def test_sales_of_a_hot_customer_are_joined_by_several_tasks(spark, skewed_dir, small_splits, name):
     found = lazy(name, spark, skewed_dir)
     found.collect()
